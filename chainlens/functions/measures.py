@@ -19,24 +19,20 @@ def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
-def ratio(num, den, places: int = 2, times: int = 1) -> Column:
+def ratio(num, den, places: int = 2, times: int = 1, digits: int = 24) -> Column:
     """``times * num / den`` rounded half away from zero to ``places``, as a double.
 
-    Null when either side is null or the denominator is 0.  Inputs may be
-    integers or decimals with up to six fractional digits.
+    Null when either side is null or the denominator is 0.  Both sides are cast
+    to ``decimal(digits, 4)``, so the decimal quotient carries 14 guard digits
+    (for the default 24) before the single half-up rounding; the result is the
+    rounded exact quotient for any denominator below 10^10.  Raise ``digits``
+    for products of totals; fewer guard digits remain.
     """
-    n = _col(num).cast(_WIDE) * F.lit(times * 10**places).cast("decimal(20,0)")
-    d = _col(den).cast(_WIDE)
-    an, ad = F.abs(n), F.abs(d)
-    safe_ad = F.when(ad == 0, F.lit(1).cast(_WIDE)).otherwise(ad)
-    q0 = F.floor(an / safe_ad).cast("decimal(38,0)")
-    r0 = an - q0 * safe_ad
-    q1 = F.when(r0 < 0, q0 - 1).when(r0 >= safe_ad, q0 + 1).otherwise(q0)
-    r1 = an - q1 * safe_ad
-    q = F.when(r1 * 2 >= safe_ad, q1 + 1).otherwise(q1)
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    value = (q.cast("double") * sign) / F.lit(float(10**places))
-    return F.when(d.isNull() | n.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(value)
+    kind = f"decimal({digits},4)"
+    n = _col(num).cast(kind)
+    d = _col(den).cast(kind)
+    q = F.round((n / F.when(d != 0, d)) * F.lit(times), places)
+    return q.cast("double")
 
 
 def pct(num, den, places: int = 2) -> Column:
@@ -55,3 +51,16 @@ def count_if(cond: Column) -> Column:
     Like SQL ``SUM(CASE ...)`` it is null over an empty input.
     """
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def day_start_micros(date_col) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date, independent of the session time zone."""
+    return F.unix_date(_col(date_col)).cast("long") * F.lit(MICROS_PER_DAY)
+
+
+def ts_micros(ts_col) -> Column:
+    """Microseconds since the epoch of a timestamp (an absolute instant)."""
+    return F.unix_micros(_col(ts_col))

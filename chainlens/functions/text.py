@@ -20,9 +20,27 @@ def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(c) -> Column:
+    """Lower-case the ASCII letters only.
+
+    The coded columns (status, channel, flag, carrier) are ASCII, and a plain
+    character translation avoids the Unicode case-mapping tables that ``lower``
+    loads, which are costly to initialise and unnecessary here.
+    """
+    return F.translate(_col(c), _UPPER, _LOWER)
+
+
+def ascii_upper(c) -> Column:
+    return F.translate(_col(c), _LOWER, _UPPER)
+
+
 def folded(c) -> Column:
     """Trimmed, lower-case text for comparisons that ignore case and spacing."""
-    return F.lower(F.trim(_col(c)))
+    return ascii_lower(F.trim(_col(c)))
 
 
 def is_code(c, code: str) -> Column:
