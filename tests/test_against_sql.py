@@ -7,16 +7,20 @@ import pytest
 
 from compare import assert_same
 
-MODULES = ["executive", "inventory", "suppliers", "logistics", "sales", "quality", "customers"]
+MODULES = [
+    "chainlens.plans.executive", "chainlens.plans.inventory", "chainlens.plans.suppliers", "chainlens.plans.logistics",
+    "chainlens.plans.sales", "chainlens.plans.quality", "chainlens.plans.customers", "chainlens.streaming.streams",
+    "chainlens.jobs.loads",
+]
 
 
 def _cases():
     cases = []
     for name in MODULES:
-        mod = importlib.import_module(f"chainlens.plans.{name}")
+        mod = importlib.import_module(name)
         for attr in dir(mod):
             if attr.endswith("_SQL") and hasattr(mod, attr[: -len("_SQL")].lower()):
-                cases.append(pytest.param(mod, attr[: -len("_SQL")].lower(), id=f"{name}.{attr[:-4].lower()}"))
+                cases.append(pytest.param(mod, attr[: -len("_SQL")].lower(), id=attr[:-4].lower()))
     return cases
 
 
