@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
 }
 
 
+# Short local runs spend most of their time warming up the JIT; stopping at the
+# first compiler tier roughly halves a cold run of the KPI suite.  Long-lived
+# cluster executors should keep the JVM default.
+LOCAL_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "chainlens") -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC clock)."""
     builder = (
@@ -36,6 +42,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.driver.bindAddress", "127.0.0.1")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in RECOMMENDED_CONF.items():
