@@ -200,7 +200,7 @@ XYZ_Y_LIMIT = 1.0
 @kpi
 def abc_xyz_classification(star: Star) -> DataFrame:
     """ABC revenue class combined with the XYZ class of monthly demand variability per product."""
-    known = star.dispatch.join(F.broadcast(star.products.select("product_id")), "product_id")
+    known = star.dispatch.join(star.dimension("dim_products", "product_id"), "product_id")
     monthly = known.groupBy("product_id", "year", "month").agg(
         F.sum("dispatched_cases").alias("_c"), F.sum("total_revenue").alias("_r")
     ).withColumn("_mi", F.col("year") * 12 + F.col("month"))

@@ -44,12 +44,12 @@ def order_delay_risk(star: Star, score_from: dt.date = SCORE_FROM) -> DataFrame:
     closed = cur.where(is_code("order_status", "delivered") | is_code("order_status", "delayed")).withColumn(
         "label", is_code("order_status", "delayed").cast("double")
     )
-    sup = star.suppliers.select("supplier_id", "rating", "lead_time_days", "supplier_type")
-    prod = star.products.select("product_id", "category", "pack_size_ml")
+    sup = star.dimension("dim_suppliers", "supplier_id", "rating", "lead_time_days", "supplier_type")
+    prod = star.dimension("dim_products", "product_id", "category", "pack_size_ml")
     dep = star.depots.select("depot_id", "region")
     base = (
-        closed.join(F.broadcast(sup), "supplier_id", "left")
-        .join(F.broadcast(prod), "product_id", "left")
+        closed.join(sup, "supplier_id", "left")
+        .join(prod, "product_id", "left")
         .join(dep, "depot_id", "left")
         .select(
             "order_id", "supplier_id", "product_id", "depot_id", "label", "order_date",

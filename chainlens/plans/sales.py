@@ -282,7 +282,7 @@ def price_realisation(star: Star, units_per_case: int = UNITS_PER_CASE) -> DataF
     """Per product: realised revenue per case against the list value of a case at MRP."""
     rows = star.dispatch.distinct().where(F.col("dispatched_cases") > 0)
     per = rows.groupBy("product_id").agg(F.sum("dispatched_cases").alias("cases"), F.sum("total_revenue").alias("revenue"))
-    joined = per.join(F.broadcast(star.products.select("product_id", "mrp")), "product_id")
+    joined = per.join(star.dimension("dim_products", "product_id", "mrp"), "product_id")
     list_value = (F.col("cases").cast("decimal(20,0)") * units_per_case * F.col("mrp")).cast("decimal(38,2)")
     return joined.select(
         "product_id", "cases", "revenue", list_value.alias("list_value"),

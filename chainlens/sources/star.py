@@ -3,7 +3,8 @@
 ``Star`` opens a table only when a KPI first asks for it, always with the
 declared schema, so Catalyst prunes columns and pushes filters into the parquet
 scan.  A KPI function takes a ``Star`` (or ``spark, path``) and returns a lazy
-DataFrame; nothing here triggers a Spark action.
+DataFrame.  The one action here is ``Star.dimension``'s row-count check,
+which runs once per dimension table before that table is broadcast.
 """
 
 from __future__ import annotations
@@ -12,10 +13,17 @@ import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainlens.session import join_path
 
+# A dimension is broadcast to every task only when it provably has at most this
+# many rows; the few label columns a join needs then stay within tens of MB.
+# A larger dimension joins by shuffle (AQE may still switch to a broadcast at
+# run time when the filtered side turns out small).
+BROADCAST_MAX_ROWS = 1_000_000
+
 MONEY = T.DecimalType(18, 2)
 UTC_TS = T.TimestampType()
 
@@ -120,6 +128,7 @@ class Star:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._bounded: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Star":
@@ -132,6 +141,17 @@ class Star:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def dimension(self, name: str, *cols: str) -> DataFrame:
+        """Columns of a dimension table, hinted for broadcast only after its size is checked.
+
+        The check counts at most ``BROADCAST_MAX_ROWS + 1`` rows, once per table.
+        """
+        frame = self.table(name)
+        if name not in self._bounded:
+            self._bounded[name] = frame.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        picked = frame.select(*cols) if cols else frame
+        return F.broadcast(picked) if self._bounded[name] else picked
+
     @property
     def products(self) -> DataFrame:
         return self.table("dim_products")

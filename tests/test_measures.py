@@ -41,3 +41,24 @@ def test_latest_version_wins_whatever_arrival_order(spark):
     df = spark.createDataFrame(list(reversed(rows)), "order_id long, order_status string, load_ts timestamp")
     got = {r.order_id: r.order_status for r in latest_by(df, ["order_id"]).collect()}
     assert got == {1: "Delivered", 2: "Delayed"}
+
+
+def test_dimension_is_broadcast_only_within_its_row_bound(spark, monkeypatch):
+    import chainlens.sources.star as star_module
+    from chainlens.sources.star import Star
+
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "product_id int, product_name string")
+    fact = spark.createDataFrame([(1, 5), (3, 7), (3, 1), (9, 2)], "product_id int, qty int")
+
+    def plan(star):
+        joined = fact.join(star.dimension("dim_products", "product_id", "product_name"), "product_id")
+        return joined, joined._jdf.queryExecution().analyzed().toString()
+
+    small, text = plan(Star.of(spark, dim_products=dim))
+    assert "broadcast" in text.lower()
+    monkeypatch.setattr(star_module, "BROADCAST_MAX_ROWS", 2)
+    large, text = plan(Star.of(spark, dim_products=dim))
+    assert "broadcast" not in text.lower()
+    expected = [(1, 5, "a"), (3, 1, "c"), (3, 7, "c")]
+    for joined in (small, large):
+        assert sorted(tuple(r) for r in joined.select("product_id", "qty", "product_name").collect()) == expected
