@@ -80,14 +80,15 @@ def test_audit_sample_is_a_fair_subset(spark, data_root):
     sample = logistics.shipment_audit_sample(spark, root)
     ship = Star(spark, root).shipments.distinct()
     assert sample.count() == sample.distinct().count()
-    assert sample.join(ship, sample.columns, "left_anti").count() == 0
+    assert sample.exceptAll(ship).count() == 0
     sizes = ship.groupBy(F.lower(F.trim("transporter_name")).alias("t")).count().toPandas().set_index("t")["count"]
     kept = sample.groupBy(F.lower(F.trim("transporter_name")).alias("t")).count().toPandas().set_index("t")["count"]
     for t, n in sizes.items():
         k = kept.get(t, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
     again = logistics.shipment_audit_sample(spark, root)
-    assert again.join(sample, sample.columns, "left_anti").count() == 0
+    assert again.count() == sample.count()
+    assert again.exceptAll(sample).count() == 0
 
 
 def _components_brute(edges):
