@@ -2,20 +2,27 @@
 
 Counting pairs by self-joining a basket's items emits every pair of every
 basket, so one huge basket can dominate a task.  Here each basket becomes one
-0/1 vector over the item catalogue, and the co-occurrence matrix is the sum of
-those vectors grouped by each item they contain (``X^T X``), computed with the
-mergeable ``Summarizer`` aggregate.  Work per basket item is one vector add of
-catalogue length, partially aggregated on the map side, whatever the basket
-sizes; the catalogue (products) is a small fixed dimension.
+sparse 0/1 vector over the item catalogue, and the co-occurrence matrix is the
+sum of those vectors grouped by each item they contain (``X^T X``), computed
+with the mergeable ``Summarizer`` aggregate.  A basket's vector is exploded
+beside its own items, so nothing is joined back per item; adding a sparse
+vector costs its number of items, and the sums combine per task before the
+shuffle, so what crosses the network is at most one catalogue-length row per
+item per task, whatever the basket sizes.  The catalogue (products) is a small
+fixed dimension.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.operators.ranking import count_below
+from chainlens.sources.star import BROADCAST_MAX_ROWS
+
 
 def cooccurrence(memberships: DataFrame, basket: list[str], item: str) -> DataFrame:
     """(item_a, item_b, both, baskets_a, baskets_b) for item_a < item_b appearing together at least once.
@@ -24,17 +31,23 @@ def cooccurrence(memberships: DataFrame, basket: list[str], item: str) -> DataFr
     """
     pairs = memberships.select(*basket, item).where(F.col(item).isNotNull()).distinct()
     items = pairs.select(item).distinct()
-    # one row per catalogue item: a single ordered window over the catalogue
-    index = items.withColumn("_idx", (F.dense_rank().over(Window.orderBy(item)) - 1).cast("int"))
+    # position of each item in the catalogue, without a single-task ordered window
+    index = count_below(items, item, "_idx").withColumn("_idx", F.col("_idx").cast("int"))
     size = index.count()
     if size < 2:
         schema = "item_a long, item_b long, both long, baskets_a long, baskets_b long"
         return memberships.sparkSession.createDataFrame([], schema)
-    indexed = pairs.join(index, item)
+    # the catalogue was just counted, so it is broadcast only when that count is within the bound
+    indexed = pairs.join(F.broadcast(index) if size <= BROADCAST_MAX_ROWS else index, item)
     sets = indexed.groupBy(*basket).agg(F.collect_set("_idx").alias("_set"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.when(F.array_contains("_set", i), 1.0).otherwise(0.0))
-    vectors = sets.select(*basket, array_to_vector(dense).alias("_vec"))
-    per_item = indexed.join(vectors, basket).groupBy("_idx").agg(Summarizer.sum(F.col("_vec")).alias("_sum"))
+    # the vocabulary is the positions 0..size-1 written as text, so a vector slot is the item's position
+    to_vector = CountVectorizerModel.from_vocabulary(
+        [str(i) for i in range(size)], inputCol="_tokens", outputCol="_vec", binary=True
+    )
+    tokens = sets.select("_set", F.col("_set").cast("array<string>").alias("_tokens"))
+    # the vector is built once per basket, before the explode repeats it per item
+    vectors = to_vector.transform(tokens).select(F.explode("_set").alias("_idx"), "_vec")
+    per_item = vectors.groupBy("_idx").agg(Summarizer.sum(F.col("_vec")).alias("_sum"))
     cells = per_item.select(
         F.col("_idx").alias("_a"), F.posexplode(vector_to_array("_sum")).alias("_b", "both")
     ).where((F.col("_b") > F.col("_a")) & (F.col("both") > 0))
