@@ -14,16 +14,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_below(df: DataFrame, value: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller (nulls never count)."""
+def count_below(
+    df: DataFrame, value: str, out: str, partitions: int | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller (nulls never count).
+
+    With ``by``, rows are counted only against rows with the same ``by`` values,
+    so several rankings stacked in one frame share one histogram and one range
+    partitioning.  ``by`` columns must not be null.
+    """
     spark = df.sparkSession
+    keys = list(by or [])
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(parts, value).withColumn("_pid", F.spark_partition_id())
-    inside = Window.partitionBy("_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = hist.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-    sizes = ranged.groupBy("_pid").agg(F.sum("_c").alias("_size"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    below = local.join(offsets, "_pid").select(value, (F.col("_offset") + F.col("_local")).cast("long").alias(out))
-    return df.join(below, value, "left")
+    sizes = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_size"))
+    # one row per range (and group): the ordered window is as small as the partition count
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_pid", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    below = local.join(offsets, [*keys, "_pid"]).select(
+        *keys, value, (F.col("_offset") + F.col("_local")).cast("long").alias(out)
+    )
+    return df.join(below, [*keys, value], "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlens.functions.measures import pct, ratio
 from chainlens.functions.text import is_code
@@ -35,14 +36,23 @@ def distributor_rfm(star: Star, bands: int = RFM_BANDS) -> DataFrame:
         F.sum("total_revenue").alias("monetary"),
     ).withColumn("recency_days", F.datediff(last, F.col("_last"))).withColumn("_neg_recency", -F.col("recency_days"))
     n = per.select(F.count(F.lit(1))).scalar()
-    scored = count_below(count_below(count_below(per, "frequency", "_f"), "monetary", "_m"), "_neg_recency", "_r")
-
-    def score(col: str):
-        return (F.lit(1) + F.floor(F.lit(bands) * F.coalesce(F.col(col), F.lit(0)) / n)).cast("int")
-
-    return scored.select(
+    # the three measures are stacked, exactly, as one decimal column and ranked in one pass
+    exact = T.DecimalType(38, 2)
+    stacked = per.select(
         "distributor_id", "recency_days", "frequency", "monetary",
-        score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+        F.explode(F.array(
+            F.struct(F.lit("r").alias("_k"), F.col("_neg_recency").cast(exact).alias("_v")),
+            F.struct(F.lit("f").alias("_k"), F.col("frequency").cast(exact).alias("_v")),
+            F.struct(F.lit("m").alias("_k"), F.col("monetary").cast(exact).alias("_v")),
+        )).alias("_s"),
+    ).select("*", "_s._k", "_s._v").drop("_s")
+    ranked = count_below(stacked, "_v", "_below", by=["_k"])
+    score = (F.lit(1) + F.floor(F.lit(bands) * F.coalesce(F.col("_below"), F.lit(0)) / n)).cast("int")
+    scored = ranked.groupBy("distributor_id", "recency_days", "frequency", "monetary").agg(
+        *[F.max(F.when(F.col("_k") == k, score)).alias(f"{k}_score") for k in ("r", "f", "m")]
+    )
+    return scored.select(
+        "distributor_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
 

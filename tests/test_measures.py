@@ -62,3 +62,21 @@ def test_dimension_is_broadcast_only_within_its_row_bound(spark, monkeypatch):
     expected = [(1, 5, "a"), (3, 1, "c"), (3, 7, "c")]
     for joined in (small, large):
         assert sorted(tuple(r) for r in joined.select("product_id", "qty", "product_name").collect()) == expected
+
+
+def test_count_below_matches_brute_force_per_group(spark):
+    from chainlens.operators.ranking import count_below
+
+    # ties, a value held by a third of the rows, nulls and a group with one row
+    rows = [(i, "a", 7 if i % 3 == 0 else i % 11) for i in range(60)]
+    rows += [(100 + i, "b", None if i % 4 == 0 else -i) for i in range(20)]
+    rows += [(200, "c", 5)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    got = {r.id: r.below for r in count_below(df, "v", "below", partitions=4, by=["g"]).collect()}
+    for i, g, v in rows:
+        want = None if v is None else sum(1 for _, g2, v2 in rows if g2 == g and v2 is not None and v2 < v)
+        assert got[i] == want
+    plain = {r.id: r.below for r in count_below(df, "v", "below", partitions=3).collect()}
+    for i, _, v in rows:
+        want = None if v is None else sum(1 for _, _, v2 in rows if v2 is not None and v2 < v)
+        assert plain[i] == want
