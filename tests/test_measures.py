@@ -80,3 +80,20 @@ def test_count_below_matches_brute_force_per_group(spark):
     for i, _, v in rows:
         want = None if v is None else sum(1 for _, _, v2 in rows if v2 is not None and v2 < v)
         assert plain[i] == want
+
+
+def test_exact_median_matches_python_with_a_hot_tied_value(spark):
+    import statistics
+
+    from chainlens.operators.quantiles import exact_median
+
+    # group "hot": a third of all rows share the median value; "even" has an even count; "one" a single row
+    rows = [("hot", Decimal("20.00")) for _ in range(400)]
+    rows += [("hot", (Decimal(i) / 7).quantize(Decimal("0.000001"))) for i in range(300)]
+    rows += [("hot", Decimal(1000 + i)) for i in range(300)]
+    rows += [("even", Decimal(i % 13)) for i in range(50)] + [("one", Decimal("-4.25"))]
+    df = spark.createDataFrame(rows, "k string, v decimal(20,6)")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", accuracy=100).collect()}
+    for k in ("hot", "even", "one"):
+        want = statistics.median(sorted(v for g, v in rows if g == k))
+        assert abs(Decimal(got[k]) - Decimal(want)) < Decimal("1e-9"), (k, got[k], want)
