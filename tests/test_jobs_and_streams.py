@@ -127,3 +127,23 @@ def test_publish_writes_each_kpi_and_skips_on_restart(spark, data_root, scratch)
     assert again == first
     assert os.path.getmtime(os.path.join(out, "order_totals", "v=000000000001", "_SUCCESS")) == stamp
     assert first["top_skus"] == 5 and first["order_totals"] == 1
+
+
+def test_upsert_replaces_null_keys_and_skips_replayed_batches(spark, scratch):
+    from chainlens.streaming.sinks import upsert_batch
+
+    out = os.path.join(scratch, "table")
+    schema = "depot_id long, day int, revenue long"
+    upsert_batch(spark.createDataFrame([(1, 1, 10), (None, 1, 5), (2, None, 7)], schema), 0, out, ["depot_id", "day"])
+    upsert_batch(spark.createDataFrame([(None, 1, 6), (2, None, 8), (1, 2, 3)], schema), 1, out, ["depot_id", "day"])
+    # a replay of batch 1 with other rows must not be applied again
+    upsert_batch(spark.createDataFrame([(1, 1, 99)], schema), 1, out, ["depot_id", "day"])
+    got = sorted(read_current(spark, out).collect(), key=lambda r: (str(r.depot_id), str(r.day)))
+    assert [(r.depot_id, r.day, r.revenue) for r in got] == [(1, 1, 10), (1, 2, 3), (2, None, 8), (None, 1, 6)]
+
+    newest = os.path.join(scratch, "newest")
+    vschema = "order_id long, status string, load_ts long"
+    upsert_batch(spark.createDataFrame([(1, "Pending", 5), (2, "Pending", 1)], vschema), 0, newest, ["order_id"], ["load_ts"])
+    upsert_batch(spark.createDataFrame([(1, "Delayed", 3), (2, "Delivered", 9)], vschema), 1, newest, ["order_id"], ["load_ts"])
+    kept = {r.order_id: r.status for r in read_current(spark, newest).collect()}
+    assert kept == {1: "Pending", 2: "Delivered"}
