@@ -2,8 +2,10 @@
 
 Labels live on the left-side nodes; each pass sends the smallest label to the
 right-side nodes and back, as two joins and two grouped minimums over the edge
-list.  The loop runs until no label changes, which takes about half the graph
-diameter passes; a graph that has not settled after ``max_passes`` raises
+list, then lets every node jump to its label's label.  A label is a left node
+of the same component with an id no larger than the node's own, so the jump
+keeps components intact while long chains settle in about log(diameter)
+passes instead of diameter / 2.  The loop runs until no label changes; a graph that has not settled after ``max_passes`` raises
 rather than returning partial components.  Every pass ends in a reliable checkpoint in the shared
 checkpoint folder, so lineage stays short and a lost executor recomputes one
 pass, not the whole loop.
@@ -35,7 +37,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_passes: in
     settled = False
     for _ in range(max_passes):
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_labels = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
+        hopped = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        of_label = hopped.select(F.col(left).alias("label"), F.col("label").alias("_jump"))
+        new_labels = hopped.join(of_label, "label", "left").select(
+            left, F.least("label", F.coalesce("_jump", "label")).alias("label")
+        ).checkpoint()
         changed = new_labels.join(labels.withColumnRenamed("label", "_old"), left).where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -224,11 +224,12 @@ def test_segments_cover_every_distributor_with_sales(spark, data_root):
 def test_components_raise_rather_than_stop_early(spark):
     from chainlens.operators.graph import ComponentsDidNotConverge, bipartite_components
 
-    # a chain 1-a-2-b-3-c-4-d-5-e-6: the smallest label needs five passes to reach node 6
-    chain = [(i, 100 + i) for i in range(1, 6)] + [(i + 1, 100 + i) for i in range(1, 6)]
+    # a chain 1-a-2-b-...-40 with a separate pair: the smallest label needs several passes to reach node 40
+    n = 40
+    chain = [(i, 100 + i) for i in range(1, n)] + [(i + 1, 100 + i) for i in range(1, n)] + [(500, 900)]
     edges = spark.createDataFrame(chain, "l long, r long")
     with pytest.raises(ComponentsDidNotConverge):
         bipartite_components(edges, "l", "r", max_passes=2)
     lefts, rights = bipartite_components(edges, "l", "r")
-    assert {r.l: r.label for r in lefts.collect()} == {i: 1 for i in range(1, 7)}
-    assert {r.r: r.label for r in rights.collect()} == {100 + i: 1 for i in range(1, 6)}
+    assert {r.l: r.label for r in lefts.collect()} == {**{i: 1 for i in range(1, n + 1)}, 500: 500}
+    assert {r.r: r.label for r in rights.collect()} == {**{100 + i: 1 for i in range(1, n)}, 900: 500}
