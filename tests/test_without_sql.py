@@ -233,3 +233,42 @@ def test_components_raise_rather_than_stop_early(spark):
     lefts, rights = bipartite_components(edges, "l", "r")
     assert {r.l: r.label for r in lefts.collect()} == {**{i: 1 for i in range(1, n + 1)}, 500: 500}
     assert {r.r: r.label for r in rights.collect()} == {**{100 + i: 1 for i in range(1, n)}, 900: 500}
+
+
+def _half_up(x, places=2):
+    from fractions import Fraction
+
+    scaled = abs(x) * 10**places
+    whole = int(scaled) + (1 if scaled - int(scaled) >= Fraction(1, 2) else 0)
+    return math.copysign(whole / 10**places, x)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lead_time_drift_matches_pandas(spark, data_root, scale):
+    from fractions import Fraction
+
+    root = os.path.join(data_root, scale)
+    got = {(r.supplier_id, r.year): r for r in suppliers.supplier_lead_time_drift(spark, root).collect()}
+    orders = _pdf(spark, root, "fact_orders").drop_duplicates()
+    cur = orders.sort_values("load_ts").groupby("order_id", dropna=False).tail(1)
+    cur = cur[cur.lead_time_actual.notna()]
+    want = {}
+    for (sup, year), grp in cur.groupby([cur.supplier_id, pd.to_datetime(cur.order_date).dt.year], dropna=False):
+        late = pd.to_datetime(grp.order_date).dt.month >= 7
+        h1 = [int(v) for v in grp.lead_time_actual[~late]]
+        h2 = [int(v) for v in grp.lead_time_actual[late]]
+        drift = None
+        if h1 and h2:
+            drift = _half_up(Fraction(sum(h2), len(h2)) - Fraction(sum(h1), len(h1)))
+        key = (None if pd.isna(sup) else int(sup), int(year))
+        want[key] = (len(h1), len(h2), drift)
+    assert set(got) == set(want)
+    if scale == "sf0.01":
+        assert any(drift is not None for _, _, drift in want.values())
+    for key, (n1, n2, drift) in want.items():
+        r = got[key]
+        assert (r.h1_orders, r.h2_orders) == (n1, n2)
+        assert (r.drift_days is None) == (drift is None)
+        if drift is not None:
+            assert abs(r.drift_days - drift) < 1e-9
+            assert r.slower == (drift > 0)
