@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job in this library.  AQE re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions
@@ -30,6 +30,9 @@ RECOMMENDED_CONF = {
 # cluster executors should keep the JVM default.
 LOCAL_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1"
 
+# Work folders of local sessions that name none, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "chainlens") -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC clock)."""
@@ -56,18 +59,19 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without the
-    setting gets a fresh folder of its own; a cluster session must name one,
-    because a machine-local folder is not visible to other executors.
+    setting gets a fresh folder of its own, kept for the life of its Spark
+    context; a cluster session must name one, because a machine-local folder is
+    not visible to other executors.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS/S3/DBFS) before running this job")
-        conf_dir = tempfile.mkdtemp(prefix="chainlens-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir
+        folder = _LOCAL_FOLDERS.get(context.applicationId) or tempfile.mkdtemp(prefix="chainlens-")
+        _LOCAL_FOLDERS[context.applicationId] = folder
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -80,3 +84,15 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once into a table of the work folder and read back.
+
+    Cuts lineage and survives lost executors, like a reliable checkpoint, and
+    computes its input a single time.  The table stays until the folder's owner
+    clears it, because the returned frame is lazy.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
