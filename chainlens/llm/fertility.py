@@ -37,7 +37,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32
 SYMBOLS = b"#*$%&|<>"
 SPACES, CONTINUATIONS = b" \t\n\x0b\x0c\r", bytes(range(0x80, 0xC0))
 #: The figures of texts of fewer tokens say little; they pass.
-LEAST_TOKENS = 64
+LEAST_TOKENS = 100
 #: Words whose tokens a Python worker remembers.
 CACHED_WORDS = 200_000
 
@@ -57,9 +57,10 @@ SCRIPTS = {0x0000: "latin", 0x0370: "greek", 0x0400: "cyrillic", 0x0530: "other"
            0x3100: "han", 0xAC00: "hangul", 0xD7B0: "other", 0xF900: "han", 0xFB00: "other"}
 NAMES, FROM = list(SCRIPTS.values()), np.array(list(SCRIPTS))
 
-#: Bands by language, and by script for other languages.
+#: Bands by language, and by script for other languages.  The least characters per token lie below
+#: what running text of invented words needs, and above what the same text needs in capitals.
 BANDS = {
-    "en": Band(1.6, 9.0, 0.10, 3.0), "de": Band(1.5, 9.0, 0.10, 3.0), "fr": Band(1.4, 9.0, 0.10, 3.0), "es": Band(1.4, 9.0, 0.10, 3.0),
+    "en": Band(1.75, 9.0, 0.10, 3.0), "de": Band(1.75, 9.0, 0.10, 3.0), "fr": Band(1.6, 9.0, 0.10, 3.0), "es": Band(1.62, 9.0, 0.10, 3.0),
     "latin": Band(1.3, 9.0, 0.20, 3.0), "cyrillic": Band(0.9, 9.0, 0.30, 3.0), "greek": Band(0.6, 7.0, 0.60, 3.0),
     "hebrew": Band(0.5, 7.0, 0.80, 3.0), "arabic": Band(0.5, 7.0, 0.80, 3.0), "indic": Band(0.3, 7.0, 0.95, 2.5), "thai": Band(0.3, 7.0, 0.95, 2.5),
     "kana": Band(0.3, 5.0, 0.90, 3.0), "han": Band(0.3, 5.0, 0.90, 3.0), "hangul": Band(0.3, 5.0, 0.95, 3.0), "other": Band(0.2, 9.0, 1.0, 2.0),
