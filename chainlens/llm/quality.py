@@ -76,21 +76,24 @@ class Network:
         return cls(draw(2, WIDTH, FILTERS, scale=0.25), np.zeros(FILTERS, np.float32), draw(FILTERS, UNITS, scale=0.5),
                    np.full(UNITS, -0.2, np.float32), draw(UNITS, scale=0.2), np.zeros(1, np.float32))
 
-    def chunks(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Filter responses at each step, and their means over each chunk of two halves."""
+    def chunks(self, x: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Filter responses at each step, and their means over each chunk of two halves, within each text."""
         a = x @ self.filters[0] + self.filter_bias
-        a[:-1] += x[1:] @ self.filters[1]
+        after = x[1:] @ self.filters[1]
+        after[starts[1:] * HOP - 1] = 0
+        a[:-1] += after
         np.maximum(a, 0, out=a)
         half = a.reshape(-1, HOP, FILTERS).mean(1)
         mean = half.copy()
         mean[:-1] += half[1:]
+        last = np.append(starts[1:], len(mean)) - 1
+        mean[last] = mean[last - 1]  # the last half has no fellow
         return a, mean / 2
 
     def maxima(self, texts: list[bytes]) -> np.ndarray:
         """Strongest response of each unit in each text."""
         x, starts = padded(texts)
-        _, mean = self.chunks(x)
-        mean[starts[1:] - 1] = mean[starts[1:] - 2]  # the last half of a text must not look into the next one
+        _, mean = self.chunks(x, starts)
         return np.maximum.reduceat(np.maximum(mean @ self.units + self.unit_bias, 0), starts)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -111,8 +114,7 @@ class Network:
     def gradients(self, texts: list[bytes], y: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
         """Slopes of the weighted log loss, in the order of the fields."""
         x, starts = padded(texts)
-        a, mean = self.chunks(x)
-        mean[starts[1:] - 1] = mean[starts[1:] - 2]
+        a, mean = self.chunks(x, starts)
         u = mean @ self.units + self.unit_bias
         ends = [*starts[1:].tolist(), len(u)]
         where = np.stack([s + u[s:e].argmax(0) for s, e in zip(starts.tolist(), ends)])
@@ -126,7 +128,9 @@ class Network:
         d_half = d_mean.copy()
         d_half[1:] += d_mean[:-1]
         d_a = np.repeat(d_half, HOP, 0) * (a > 0)
-        return [np.stack([x.T @ d_a, x[1:].T @ d_a[:-1]]), d_a.sum(0), mean.T @ d_u, d_u.sum(0), np.maximum(top, 0).T @ slope, slope.sum(keepdims=True)]
+        d_after = d_a[:-1].copy()
+        d_after[starts[1:] * HOP - 1] = 0
+        return [np.stack([x.T @ d_a, x[1:].T @ d_after]), d_a.sum(0), mean.T @ d_u, d_u.sum(0), np.maximum(top, 0).T @ slope, slope.sum(keepdims=True)]
 
 
 def fit(texts: list[bytes], good: np.ndarray, share: np.ndarray, epochs: int = 10, batch: int = 48, rate: float = 0.01) -> Network | float:

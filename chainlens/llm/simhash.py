@@ -254,14 +254,33 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return grouped.mapInPandas(verified_links(distance), "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` (the smallest id of the group) for every document."""
-    prints = written(documents.select("doc_id", fingerprints(text_bytes(), shingle).alias("print")), "fingerprints")
+def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """For every different ``print``: its smallest id ``first``, ``component_id``, and the print ``kept`` for the group.
+
+    ``prints`` has one row per document.  The kept print is that of the smallest
+    id, or the smallest print where no document of the group has an id.
+    """
     distinct = written(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     group = components(near_links(distinct, distance)).toDF("print", "root")
     rooted = distinct.join(group, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(least, "root").select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+    least = F.min(F.struct(F.col("first").isNull().alias("none"), "first", "print")).alias("least")
+    groups = rooted.groupBy("root").agg(least).select("root", F.col("least.first").alias("component_id"), F.col("least.print").alias("kept"))
+    return rooted.join(groups, "root").select("print", "first", "component_id", "kept")
+
+
+def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """``doc_id``, ``print`` and ``component_id`` (the smallest id of the group) for every document."""
+    prints = written(documents.select("doc_id", fingerprints(text_bytes(), shingle).alias("print")), "fingerprints")
+    return prints.join(fingerprint_groups(prints, distance).select("print", "component_id"), "print").select("doc_id", "print", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """The documents without near duplicates: from each group, the one with the smallest id, once."""
+    own = fingerprints(text_bytes(), shingle)
+    prints = written(documents.select("doc_id", own.alias("print")), "fingerprints")
+    kept = fingerprint_groups(prints, distance).where(F.col("print") == F.col("kept")).select(F.col("print").alias("_print"), F.col("first").alias("_first"))
+    same = (F.col("_own") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_first"))
+    return documents.withColumn("_own", own).join(kept, same).dropDuplicates(["_own"]).select(documents.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Toxicity: boosted trees over dense text features, calibrated by isotonic regression.
 
-A labelled sample is split into three disjoint parts.  The first gives the
-lexicon (words that are far more common in toxic texts), the second the trees,
-the third the calibration, so no part judges texts that it was learned from.
+The lexicon holds words that are far more common in toxic texts of a labelled
+sample.  While learning, each text gets its features from a lexicon of the other
+texts, and the calibration uses texts that the trees have not seen, so nothing
+is judged by what was learned from it.
 Scoring is a map over the documents: nothing is shuffled.
 
 Null texts count as empty.  An empty text has all features at zero and gets the
@@ -26,6 +27,8 @@ from chainlens.llm.tables import id_remainder, labelled_sample, read_table, text
 SAMPLE_PER_CLASS, SAMPLE_TEXT_BYTES = 4000, 30_000
 #: A lexicon word is in this share of toxic sample texts at least, and this many times as common there as in others.
 LEXICON_SHARE, LEXICON_LIFT = 0.004, 8.0
+#: Parts of the sample that take turns in being left out.
+FOLDS = 4
 #: A second-person word within so many words of a lexicon word counts as addressed.
 NEAR = 6
 
@@ -105,14 +108,17 @@ def fit(texts: list[bytes], toxic: np.ndarray, share: np.ndarray) -> ToxicityMod
     """Learn from labelled texts; ``share`` is how many documents each stands for."""
     total = share.sum()
     base = float((share * toxic).sum() / total) if total else 0.0
-    part = np.arange(len(texts)) % 4  # rows come in the order of a hash of their ids
-    lexicon_part, tree_part, last = part == 0, (part == 1) | (part == 2), part == 3
-    if any(len(set(toxic[p].tolist())) < 2 for p in (lexicon_part, tree_part, last)):
+    part = np.arange(len(texts)) % FOLDS  # rows come in the order of a hash of their ids
+    if any(len(set(toxic[part == k].tolist())) < 2 for k in range(FOLDS)):
         return ToxicityModel({}, None, None, base)
-    lexicon = learn_lexicon([t for t, p in zip(texts, lexicon_part) if p], toxic[lexicon_part])
-    rows = np.array([features(t, lexicon) for t in texts], float)
-    trees = Trees.fit(rows[tree_part], toxic[tree_part])
-    return ToxicityModel(lexicon, trees, Calibration.fit(trees.margin(rows[last]), toxic[last], share[last]), base)
+    rows = np.zeros((len(texts), len(FEATURES)))
+    for k in range(FOLDS):
+        others = learn_lexicon([t for t, p in zip(texts, part) if p != k], toxic[part != k])
+        rows[part == k] = [features(t, others) for t, p in zip(texts, part) if p == k]
+    last = part == FOLDS - 1
+    trees = Trees.fit(rows[~last], toxic[~last])
+    calibration = Calibration.fit(trees.margin(rows[last]), toxic[last], share[last])
+    return ToxicityModel(learn_lexicon(texts, toxic), trees, calibration, base)
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, train: Column) -> ToxicityModel:
