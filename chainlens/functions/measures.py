@@ -19,20 +19,26 @@ def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
-def ratio(num, den, places: int = 2, times: int = 1, digits: int = 24) -> Column:
+def ratio(num, den, places: int = 2, times: int = 1, scale: int = 4) -> Column:
     """``times * num / den`` rounded half away from zero to ``places``, as a double.
 
-    Null when either side is null or the denominator is 0.  Both sides are cast
-    to ``decimal(digits, 4)``, so the decimal quotient carries 14 guard digits
-    (for the default 24) before the single half-up rounding; the result is the
-    rounded exact quotient for any denominator below 10^10.  Raise ``digits``
-    for products of totals; fewer guard digits remain.
+    Null when either side is null or the denominator is 0.  Both sides are taken
+    with 31 digits, ``scale`` of them after the point; use 0 for products of
+    totals.  The quotient is split into whole units and a remainder, and only
+    the remainder decides the rounding.
     """
-    kind = f"decimal({digits},4)"
-    n = _col(num).cast(kind)
-    d = _col(den).cast(kind)
-    q = F.round((n / F.when(d != 0, d)) * F.lit(times), places)
-    return q.cast("double")
+    n, d = (_col(c).cast(f"decimal(31,{scale})") for c in (num, den))
+    bottom = F.abs(F.when(d != 0, d))
+
+    def split(value: Column) -> tuple[Column, Column]:
+        rest = value % bottom
+        return ((value - rest) / bottom).cast("decimal(38,0)"), rest
+
+    whole, rest = split(F.abs(n))
+    part, rest = split(rest * F.lit(times * 10**places))
+    units = whole * F.lit(times * 10**places) + part + F.when(rest * 2 >= bottom, 1).otherwise(0)
+    size = units.cast("double") / F.lit(float(10**places))
+    return F.when(((n < 0) != (d < 0)) & (units != 0), -size).otherwise(size)
 
 
 def pct(num, den, places: int = 2) -> Column:

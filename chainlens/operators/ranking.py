@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.session import written
+
 
 def count_below(
     df: DataFrame, value: str, out: str, partitions: int | None = None, by: list[str] | None = None
@@ -27,7 +29,8 @@ def count_below(
     keys = list(by or [])
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = hist.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # written once: a second evaluation could sample other range bounds than the first
+    ranged = written(hist.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()), "histogram")
     inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
     sizes = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_size"))

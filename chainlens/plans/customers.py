@@ -28,7 +28,7 @@ RFM_BANDS = 5
 @kpi
 def distributor_rfm(star: Star, bands: int = RFM_BANDS) -> DataFrame:
     """Recency, frequency and monetary value per distributor with 1-5 scores (ties share a score)."""
-    rows = star.dispatch.distinct()
+    rows = star.dispatch.dropDuplicates(["dispatch_id"])
     last = rows.select(F.max("dispatch_date")).scalar()
     per = rows.groupBy("distributor_id").agg(
         F.max("dispatch_date").alias("_last"),
@@ -74,7 +74,7 @@ FROM p, n
 @kpi
 def distributor_cohort_retention(star: Star) -> DataFrame:
     """Cohorts by first dispatch month and the share of each still buying k months later."""
-    rows = star.dispatch.distinct()
+    rows = star.dispatch.dropDuplicates(["dispatch_id"])
     active = rows.select("distributor_id", F.trunc("dispatch_date", "month").alias("_m")).distinct()
     cohorts = active.groupBy("distributor_id").agg(F.min("_m").alias("cohort_month"))
     last_month = active.select(F.max("_m")).scalar()
@@ -124,7 +124,7 @@ def distributor_churn_risk(
     star: Star, recent_days: int = CHURN_RECENT_DAYS, lookback_days: int = CHURN_LOOKBACK_DAYS
 ) -> DataFrame:
     """Distributors who bought in the year before the recent window but not within it."""
-    rows = star.dispatch.distinct()
+    rows = star.dispatch.dropDuplicates(["dispatch_id"])
     last = rows.select(F.max("dispatch_date")).scalar()
     d = F.col("dispatch_date")
     prior = (d > F.date_sub(last, lookback_days)) & (d <= F.date_sub(last, recent_days))
@@ -178,7 +178,7 @@ def product_pair_affinity(
     return kept.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("both").alias("pair_baskets"),
         ratio("both", baskets, 6).alias("support"),
-        ratio(F.col("both").cast("decimal(38,0)") * b, F.col("baskets_a").cast("decimal(38,0)") * F.col("baskets_b"), 4, digits=38).alias("lift"),
+        ratio(F.col("both").cast("decimal(38,0)") * b, F.col("baskets_a").cast("decimal(38,0)") * F.col("baskets_b"), 4, scale=0).alias("lift"),
     )
 
 
@@ -235,7 +235,7 @@ def abc_xyz_classification(star: Star) -> DataFrame:
 def dispatch_vs_inventory_reconciliation(star: Star) -> DataFrame:
     """Cases sold from each depot against stock dispatched in inventory, per product and month."""
     keys = ["depot_id", "product_id", "year", "month"]
-    sold = star.dispatch.distinct().groupBy(
+    sold = star.dispatch.dropDuplicates(["dispatch_id"]).groupBy(
         "depot_id", "product_id", F.year("dispatch_date").alias("year"), F.month("dispatch_date").alias("month")
     ).agg(F.sum("dispatched_cases").alias("sold_cases"))
     out_stock = current_snapshots(star.inventory).groupBy(

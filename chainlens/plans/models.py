@@ -138,7 +138,7 @@ SEGMENTS = 4
 @kpi
 def distributor_segments(star: Star, k: int = SEGMENTS, seed: int = 7) -> DataFrame:
     """Cluster distributors by volume, frequency, product mix and channel (k-means on scaled features)."""
-    rows = star.dispatch.where(F.col("distributor_id").isNotNull()).distinct()
+    rows = star.dispatch.where(F.col("distributor_id").isNotNull()).dropDuplicates(["dispatch_id"])
     per = rows.groupBy("distributor_id").agg(
         F.sum("dispatched_cases").alias("cases"),
         F.countDistinct("dispatch_id").alias("dispatches"),

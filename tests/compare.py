@@ -25,38 +25,24 @@ def duck_rows(sql: str, root: str):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v)
     return v
 
 
 def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
-            return True
-        # values rounded to p places may differ by one unit of the last place
-        for p in range(0, 7):
-            unit = 10.0 ** -p
-            if abs(a - b) <= unit * 1.000001 and abs(round(a, p) - a) < 1e-9 and abs(round(b, p) - b) < 1e-9:
-                return True
-        return False
+    """Whole numbers, money, dates and text must be equal; doubles may differ by the error of their last bits."""
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 
 def _key(row):
-    return tuple((x is None, str(x) if not isinstance(x, float) else f"{x:.4f}") for x in row)
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, (int, float, decimal.Decimal)) and not isinstance(x, bool) else str(x)) for x in row)
 
 
 def assert_same(spark_df, sql: str, root: str, ordered: bool = False):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainlens.jobs import loads, publish
 from chainlens.sources.star import SCHEMAS, TABLES, SchemaMismatch, read_table
 from chainlens.streaming import streams
-from chainlens.streaming.sinks import read_current
+from chainlens.streaming.sinks import read_appended, read_current
 
 UTC = dt.timezone.utc
 
@@ -57,8 +57,27 @@ def test_dispatch_ingest_appends_each_row_once(spark, scratch):
     _write(spark, [_dispatch_row(2, 2, 1, "10.00", 2)], "fact_sales_dispatch", src, "b")
     streams.ingest_dispatch(spark, glob, out, ckpt)
     streams.ingest_dispatch(spark, glob, out, ckpt)
-    got = sorted(r.dispatch_id for r in spark.read.parquet(out).collect())
-    assert got == [1, 2]
+    assert sorted(r.dispatch_id for r in read_appended(spark, out).collect()) == [1, 2]
+
+
+def test_rows_of_a_late_file_are_kept_once(spark, scratch):
+    jobs = {"ingest": streams.ingest_dispatch, "daily": streams.daily_revenue_job}
+    for name, job in jobs.items():
+        src, glob, out, ckpt = _paths(os.path.join(scratch, name))
+        for part, rows in enumerate([[(1, 25)], [(2, 5)], [(2, 5), (1, 25), (3, 4)], [(3, 4)]]):
+            _write(spark, [_dispatch_row(i, 1, 5, "50.00", arrived) for i, arrived in rows], "fact_sales_dispatch", src, f"p{part}")
+            job(spark, glob, out, ckpt)
+    assert sorted(r.dispatch_id for r in read_appended(spark, os.path.join(scratch, "ingest", "out")).collect()) == [1, 2, 3]
+    assert [(r.dispatches, r.cases) for r in read_current(spark, os.path.join(scratch, "daily", "out")).collect()] == [(3, 15)]
+
+
+def test_shipments_of_a_late_file_are_kept_once(spark, scratch):
+    src, glob, out, ckpt = _paths(scratch)
+    for part, rows in enumerate([[(1, 25)], [(2, 5)], [(2, 5), (1, 25)]]):
+        ships = [(i, 1, dt.date(2025, 3, 4), " ACME", "Delayed", 2, 5, Decimal("10.00"), Decimal("9.00"), None, dt.datetime(2025, 3, a, tzinfo=UTC)) for i, a in rows]
+        _write(spark, ships, "fact_shipments", src, f"p{part}")
+        streams.transporter_weekly_job(spark, glob, out, ckpt)
+    assert [(r.transporter_name, r.shipments, r.delayed, r._delay_sum) for r in read_current(spark, out).collect()] == [("acme", 2, 2, 4)]
 
 
 def _order(i, status, arrived):

@@ -97,3 +97,60 @@ def test_exact_median_matches_python_with_a_hot_tied_value(spark):
     for k in ("hot", "even", "one"):
         want = statistics.median(sorted(v for g, v in rows if g == k))
         assert abs(Decimal(got[k]) - Decimal(want)) < Decimal("1e-9"), (k, got[k], want)
+
+
+def test_ratio_equals_fractions_for_large_totals(spark):
+    import random
+    from fractions import Fraction
+
+    random.seed(9)
+    pairs = [(random.randint(-(10 ** random.randint(1, 27)), 10 ** random.randint(1, 27)), random.randint(1, 10 ** random.randint(1, 27))) for _ in range(500)]
+    pairs = [(a, b) for a, b in pairs if abs(a) < b * 10**9] + [(12344996, 10**8), (12345000, 10**8), (-12345000, 10**8)]
+    df = spark.createDataFrame([(i, Decimal(a), Decimal(b)) for i, (a, b) in enumerate(pairs)], "i int, a decimal(38,0), b decimal(38,0)")
+    for i, got in df.select("i", ratio("a", "b", 2, times=100, scale=0)).collect():
+        exact = Fraction(pairs[i][0] * 10_000, pairs[i][1])
+        units = int(abs(exact) + Fraction(1, 2))
+        assert got == (units if exact >= 0 else -units) / 100, pairs[i]
+
+
+def test_efficiency_score_rounds_once(spark):
+    from chainlens.plans.executive import efficiency_score
+    from chainlens.sources.star import Star
+
+    orders = spark.createDataFrame([(12344996, 10**8)], "received_qty long, ordered_qty long")
+    shipments = spark.createDataFrame([("On Time",)], "delivery_status string")
+    assert efficiency_score(Star.of(spark, fact_orders=orders, fact_shipments=shipments)).first()[0] == 12.34
+
+
+def test_count_below_does_not_depend_on_exchange_reuse(spark):
+    from chainlens.operators.ranking import count_below
+
+    df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = count_below(df, "v", "below", partitions=8)
+        again = df.orderBy("v").rdd.map(lambda r: r.v).zipWithIndex().toDF(["v", "place"])
+        assert ranked.join(again, "v").where("below <> place").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_comparison_tells_neighbours_apart():
+    from compare import _close
+
+    assert not _close(5, 6) and not _close(5100001, 5100002) and not _close(Decimal("1.00"), Decimal("1.01")) and not _close(12.34, 12.35)
+    assert _close(5, Decimal(5)) and _close(0.1 + 0.2, 0.3) and not _close(None, 0.0) and _close((1, "a"), (1, "a"))
+
+
+def test_only_needed_columns_are_read(spark, sf0001):
+    from chainlens.plans import logistics, sales, suppliers
+
+    needed = {
+        suppliers.monthly_fill_rate_trend: {"order_id", "load_ts", "order_date", "year", "month", "ordered_qty", "received_qty", "order_status", "actual_date"},
+        sales.rolling_28d_depot_revenue: {"dispatch_id", "depot_id", "dispatch_date", "total_revenue"},
+        logistics.freight_outliers: {"shipment_id", "transporter_name", "distance_km", "freight_cost"},
+    }
+    for query, columns in needed.items():
+        plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        read = {c.split(":")[0] for part in plan.split("ReadSchema: struct<")[1:] for c in part.split("\n")[0].rstrip(">").replace("...", "").split(",") if ":" in c}
+        assert read <= columns, (query.__name__, read - columns)
