@@ -22,8 +22,10 @@ import unicodedata
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlens.llm.tables import read_table
 
@@ -32,7 +34,9 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 #: Pieces kept by a task's cache before it starts afresh; bounds a worker's memory.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+#: Documents whose tokens are handed on at once.
+ROWS_AT_ONCE = 256
 #: Characters handled at once, so that arrays stay small for very long texts.
 WINDOW = 1 << 20
 
@@ -184,17 +188,31 @@ def vocabulary_bytes(folder: str | None = None, name: str = VOCABULARY_FILE) ->
         return file.read()
 
 
-def encode_column(spark: SparkSession, vocabulary: bytes, text: Column) -> Column:
-    """Ids and piece offsets of a text column, as struct<ids: array<int>, offsets: array<bigint>>."""
-    shared = spark.sparkContext.broadcast(vocabulary)  # one vocabulary file, about a megabyte
+def encode_rows(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``ids`` and ``offsets`` (code points at which pieces begin) instead of ``text``.
 
-    @F.pandas_udf("ids array<int>, offsets array<bigint>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        own = encoder(shared.value)
-        found = [own.encode(text or "") for text in texts]
-        return pd.DataFrame({"ids": [ids.astype("i4") for ids, _ in found], "offsets": [offsets for _, offsets in found]})
+    Results leave the task a few hundred documents at a time, because they take
+    several times the room of the texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, about a megabyte
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+    new = [T.StructField("n_tokens", T.IntegerType()), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("offsets", T.ArrayType(T.IntegerType()))]
 
-    return encode(text)
+    def lists(rows: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
+
+    def encode(batches):
+        own = encoder(shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids, offsets = zip(*[own.encode(text or "") for text in part.column("text").to_pylist()])
+                columns = [part.column(f.name) for f in kept]
+                sizes = pa.array(list(map(len, ids)), pa.int32())
+                yield pa.RecordBatch.from_arrays([*columns, sizes, lists(ids), lists(offsets)], names=[f.name for f in [*kept, *new]])
+
+    return docs.mapInArrow(encode, T.StructType([*kept, *new]))
 
 
 def decode_column(spark: SparkSession, vocabulary: bytes, ids: Column) -> Column:

@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with its source and the offsets of its pieces."""
-    encoded = bpe.encode_column(spark, bpe.vocabulary_bytes(os.environ["TOKENIZER_DIR"]), F.col("text"))
-    return docs.select("doc_id", "lang", "source", encoded.alias("tokens")).select("doc_id", "lang", "source", F.size("tokens.ids").alias("n_tokens"), "tokens.ids", "tokens.offsets")
+    return bpe.encode_rows(docs.select("doc_id", "lang", "source", "text"), bpe.vocabulary_bytes(os.environ["TOKENIZER_DIR"]))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

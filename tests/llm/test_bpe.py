@@ -50,3 +50,15 @@ def test_rows(spark):
     found = bpe.round_trip(docs, bpe.vocabulary_bytes()).collect()
     assert len(found) == 5 and [r["n_tokens"] for r in found if r["doc_id"] in (2, 3)] == [0, 0]
     assert {r["decoded_sha256"] for r in found if r["doc_id"] == 1} == {hashlib.sha256(b"hello there").hexdigest()}
+
+
+def test_ids_and_offsets_come_with_their_rows(spark, both, monkeypatch):
+    rows = [(i, "x y's  z" * (i % 4)) for i in range(600)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = bpe.encode_rows(docs, bpe.vocabulary_bytes())
+    assert found.columns == ["doc_id", "n_tokens", "ids", "offsets"]
+    for r in found.collect():
+        text = "" if r["doc_id"] is None else rows[r["doc_id"]][1]
+        ids, offsets = both[0].encode(text)
+        assert (r["n_tokens"], r["ids"], r["offsets"]) == (len(ids), ids.tolist(), offsets.tolist())
+    assert bpe.encode_rows(docs.limit(0), bpe.vocabulary_bytes()).count() == 0
