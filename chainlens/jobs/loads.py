@@ -2,9 +2,9 @@
 
 * ``load_star`` reads the eight raw tables with their declared schemas (failing
   on a missing or mistyped column), drops exact repeats, normalises coded text,
-  and writes each table once, partitioned by ``load_status`` into clean rows and
-  rows quarantined for a null or unknown dimension key (with the failing key
-  named).  A rerun overwrites the earlier output.
+  and writes clean rows to ``<output>/<table>`` and facts with a null or unknown
+  dimension key to ``<output>/quarantine/<table>``, with the failing key named.
+  A rerun overwrites the earlier output.
 * ``merge_current`` streams fact files in arrival order into a keyed table that
   keeps, per key, the version with the latest ``load_ts``.
 * ``merge_distributor_history`` maintains a validity-dated (type 2) history of
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from chainlens.sources.star import DIMENSIONS, FACT_KEYS, SCHEMAS, TABLES, read_
 from chainlens.streaming.sinks import read_current, upsert_batch
 from chainlens.streaming.streams import arrivals
 
+# Folder, beside the clean tables, of the rows that a load sets aside.
+QUARANTINE = "quarantine"
+
 # Coded text columns and their canonical spellings, per table.
 CODED = {
     "fact_orders": {"order_status": ORDER_STATUSES},
@@ -74,14 +78,13 @@ def load_star(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
             tagged = distinct.withColumn("failed_key", F.lit(None).cast("string"))
         else:
             tagged = _tag_bad_keys(distinct, table, raw)
-        out = normalise(tagged, table).withColumn(
-            "load_status", F.when(F.col("failed_key").isNull(), "clean").otherwise("quarantined")
-        )
-        path = join_path(output, table)
-        out.write.mode("overwrite").partitionBy("load_status").parquet(path)
-        written = spark.read.parquet(path).select(
-            F.lit(0).alias("_raw"), F.lit(1).alias("_kept"),
-            F.when(F.col("load_status") == "quarantined", 1).otherwise(0).alias("_bad"),
+        out = normalise(tagged, table).persist(StorageLevel.DISK_ONLY)  # joined once, written to two folders
+        clean, bad = join_path(output, table), join_path(output, QUARANTINE, table)
+        out.where("failed_key IS NULL").select(raw[table].columns).write.mode("overwrite").parquet(clean)
+        out.where("failed_key IS NOT NULL").select(*raw[table].columns, "failed_key").write.mode("overwrite").parquet(bad)
+        out.unpersist()
+        written = spark.read.parquet(clean).select(F.lit(0).alias("_raw"), F.lit(1).alias("_kept"), F.lit(0).alias("_bad")).unionByName(
+            spark.read.parquet(bad).select(F.lit(0).alias("_raw"), F.lit(1).alias("_kept"), F.lit(1).alias("_bad"))
         )
         read_rows = raw[table].select(F.lit(1).alias("_raw"), F.lit(0).alias("_kept"), F.lit(0).alias("_bad"))
         counts = read_rows.unionByName(written).agg(
@@ -103,13 +106,6 @@ def load_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_star(spark, tables_dir, scratch_path(spark, "star-load"))
 
 
-def clean_table(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """The clean rows of a table written by ``load_star``."""
-    return spark.read.parquet(join_path(output, table)).where(F.col("load_status") == "clean").drop(
-        "load_status", "failed_key"
-    )
-
-
 def merge_current(
     spark: SparkSession, source: str, table: str, keys: list[str], output: str, checkpoint: str,
     file_glob: str | None = None, max_files: int | None = None,
@@ -156,8 +152,9 @@ def distributor_history(updates: DataFrame, history: DataFrame | None = None) ->
     validity of the affected distributors' versions, which closes the previous
     current row.  The window is per distributor over its few versions.
     """
-    new = normalise(updates, "dim_distributors").select(
-        "distributor_id", F.col("updated_at").alias("valid_from"), "distributor_name", "channel", "city", "state"
+    new = updates.select(
+        "distributor_id", F.col("updated_at").alias("valid_from"), "distributor_name",
+        canonical("channel", CHANNELS).alias("channel"), "city", "state",
     )
     if history is not None:
         new = history.select(new.columns).unionByName(new)
@@ -169,17 +166,24 @@ def distributor_history(updates: DataFrame, history: DataFrame | None = None) ->
 
 
 def merge_distributor_history(spark: SparkSession, updates: DataFrame, history_path: str, version: int) -> DataFrame:
-    """Merge updates into the history table stored at ``history_path`` as a new committed version."""
+    """Merge updates into the history table stored at ``history_path`` as a new committed version.
+
+    Only the distributors with updates are dated anew; a version that is already
+    committed is not merged again.
+    """
     current = read_current(spark, history_path)
+    if current is not None:
+        changed = updates.select(F.col("distributor_id").alias("_id")).distinct()
+        current = current.join(changed, F.col("distributor_id").eqNullSafe(F.col("_id")), "left_semi")
     merged = distributor_history(updates, current)
     upsert_batch(merged, version, history_path, ["distributor_id", "valid_from"])
     return read_current(spark, history_path)
 
 
 def distributor_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the distributor history from every update row in the table."""
-    return distributor_history(read_table(spark, tables_dir, "dim_distributors"))
-
+    """Merge every update row of the table into a stored distributor history and return it."""
+    updates = read_table(spark, tables_dir, "dim_distributors")
+    return merge_distributor_history(spark, updates, scratch_path(spark, "distributor-history"), 0)
 
 
 CURRENT_ORDERS_UPSERT_SQL = """
@@ -203,7 +207,7 @@ WITH v AS (SELECT DISTINCT * FROM dim_distributors)
 SELECT distributor_id, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY distributor_id ORDER BY updated_at) AS valid_to,
        lead(updated_at) OVER (PARTITION BY distributor_id ORDER BY updated_at) IS NULL AS is_current,
-       trim(distributor_name) AS distributor_name,
+       distributor_name,
        CASE lower(trim(channel)) WHEN 'gt' THEN 'GT' WHEN 'mt' THEN 'MT' WHEN 'horeca' THEN 'HoReCa'
             ELSE trim(channel) END AS channel, city, state
 FROM v

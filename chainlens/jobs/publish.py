@@ -3,7 +3,8 @@
 Each KPI is written as a new version ``<output>/<kpi>/v=<run>`` and becomes
 visible when Spark's committer writes its ``_SUCCESS`` marker, so readers never
 see a half-written table and the previous version stays readable until then.
-A restarted run with the same run number skips the KPIs it already committed.
+Every call is a new run over the present data.  To resume a run that broke off,
+name its number: the KPIs it already committed are then skipped.
 """
 
 from __future__ import annotations
@@ -46,11 +47,17 @@ PAGES = {
 
 
 def publish(
-    spark: SparkSession, tables_dir: str, output: str, run: int = 1, pages: Iterable[str] | None = None
+    spark: SparkSession, tables_dir: str, output: str, run: int | None = None, pages: Iterable[str] | None = None
 ) -> DataFrame:
-    """Write the KPIs of ``pages`` (all by default); return (kpi_name, page, rows_written)."""
+    """Write the KPIs of ``pages`` (all by default); return (kpi_name, page, rows_written).
+
+    ``run`` resumes the run of that number; by default a new one starts.
+    """
     star = Star(spark, tables_dir)
     chosen = list(pages) if pages is not None else list(PAGES)
+    if run is None:
+        done = [v for fns in PAGES.values() for fn in fns for v in committed_versions(spark, join_path(output, fn.__name__))]
+        run = max(done, default=0) + 1
     written = []
     for page in chosen:
         for fn in PAGES[page]:

@@ -1,65 +1,28 @@
-"""Item co-occurrence counts over baskets without enumerating pairs.
+"""Item co-occurrence counts over baskets.
 
-Counting pairs by self-joining a basket's items emits every pair of every
-basket, so one huge basket can dominate a task.  Here each basket becomes one
-sparse 0/1 vector over the item catalogue, and the co-occurrence matrix is the
-sum of those vectors grouped by each item they contain (``X^T X``), computed
-with the mergeable ``Summarizer`` aggregate.  A basket's vector is exploded
-beside its own items, so nothing is joined back per item; adding a sparse
-vector costs its number of items, and the sums combine per task before the
-shuffle, so what crosses the network is at most one catalogue-length row per
-item per task, whatever the basket sizes.  The catalogue (products) is a small
-fixed dimension.
+Baskets are short beside the catalogue, so each one lists its own pairs from its
+sorted items, and a partial aggregation counts them before the shuffle.  A
+basket holds each item once; its pairs are bounded by the catalogue (products),
+a small fixed dimension, however many rows the basket has.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.operators.ranking import count_below
-from chainlens.sources.star import BROADCAST_MAX_ROWS
-
 
 def cooccurrence(memberships: DataFrame, basket: list[str], item: str) -> DataFrame:
     """(item_a, item_b, both, baskets_a, baskets_b) for item_a < item_b appearing together at least once.
 
     ``memberships`` has one row per basket and item (duplicates are ignored).
     """
-    pairs = memberships.select(*basket, item).where(F.col(item).isNotNull()).distinct()
-    items = pairs.select(item).distinct()
-    # position of each item in the catalogue, without a single-task ordered window
-    index = count_below(items, item, "_idx").withColumn("_idx", F.col("_idx").cast("int"))
-    size = index.count()
-    if size < 2:
-        schema = "item_a long, item_b long, both long, baskets_a long, baskets_b long"
-        return memberships.sparkSession.createDataFrame([], schema)
-    # the catalogue was just counted, so it is broadcast only when that count is within the bound
-    indexed = pairs.join(F.broadcast(index) if size <= BROADCAST_MAX_ROWS else index, item)
-    sets = indexed.groupBy(*basket).agg(F.collect_set("_idx").alias("_set"))
-    # the vocabulary is the positions 0..size-1 written as text, so a vector slot is the item's position
-    to_vector = CountVectorizerModel.from_vocabulary(
-        [str(i) for i in range(size)], inputCol="_tokens", outputCol="_vec", binary=True
-    )
-    tokens = sets.select("_set", F.col("_set").cast("array<string>").alias("_tokens"))
-    # the vector is built once per basket, before the explode repeats it per item
-    vectors = to_vector.transform(tokens).select(F.explode("_set").alias("_idx"), "_vec")
-    per_item = vectors.groupBy("_idx").agg(Summarizer.sum(F.col("_vec")).alias("_sum"))
-    cells = per_item.select(
-        F.col("_idx").alias("_a"), F.posexplode(vector_to_array("_sum")).alias("_b", "both")
-    ).where((F.col("_b") > F.col("_a")) & (F.col("both") > 0))
-    diag = per_item.select(F.col("_idx").alias("_i"), vector_to_array("_sum")[F.col("_idx")].alias("_n"))
-    ids = index.select(F.col("_idx").alias("_i"), F.col(item).alias("_id"))
-    out = (
-        cells.join(diag.withColumnRenamed("_i", "_a").withColumnRenamed("_n", "baskets_a"), "_a")
-        .join(diag.withColumnRenamed("_i", "_b").withColumnRenamed("_n", "baskets_b"), "_b")
-        .join(ids.withColumnRenamed("_i", "_a").withColumnRenamed("_id", "item_a"), "_a")
-        .join(ids.withColumnRenamed("_i", "_b").withColumnRenamed("_id", "item_b"), "_b")
-    )
-    return out.select(
-        "item_a", "item_b", F.col("both").cast("long").alias("both"),
-        F.col("baskets_a").cast("long").alias("baskets_a"), F.col("baskets_b").cast("long").alias("baskets_b"),
-    )
+    held = memberships.select(*basket, item).where(F.col(item).isNotNull()).distinct()
+    sets = held.groupBy(*basket).agg(F.sort_array(F.collect_list(item)).alias("_items")).where(F.size("_items") > 1)
+    first = sets.select(F.posexplode("_items").alias("_at", "item_a"), "_items")
+    rest = F.slice("_items", F.col("_at") + 2, F.size("_items"))
+    both = first.select("item_a", F.explode(rest).alias("item_b")).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("both"))
+    alone = held.groupBy(item).agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("a", "b"):
+        both = both.join(alone.select(F.col(item).alias(f"item_{side}"), F.col("_n").alias(f"baskets_{side}")), f"item_{side}")
+    return both.select("item_a", "item_b", "both", "baskets_a", "baskets_b")

@@ -213,8 +213,9 @@ def abc_xyz_classification(star: Star) -> DataFrame:
     known = star.dispatch.join(star.dimension("dim_products", "product_id"), "product_id")
     monthly = known.groupBy("product_id", "year", "month").agg(
         F.sum("dispatched_cases").alias("_c"), F.sum("total_revenue").alias("_r")
-    ).withColumn("_mi", F.col("year") * 12 + F.col("month"))
-    span = monthly.agg((F.max("_mi") - F.min("_mi") + 1).alias("_span"))
+    )
+    month = F.col("year") * 12 + F.col("month")
+    span = star.dispatch.agg((F.max(month) - F.min(month) + 1).alias("_span"))  # unknown products' months count too
     months = span.select("_span").scalar()
     per = monthly.groupBy("product_id").agg(
         F.sum("_r").alias("sku_revenue"),
@@ -224,10 +225,10 @@ def abc_xyz_classification(star: Star) -> DataFrame:
     # population cv over all months (absent months 0) = sqrt(M * sumsq - sum^2) / sum
     spread = (months * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")
     cv_exact = F.when(F.col("_s") > 0, F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("_s").cast("double"))
-    lettered = abc_letters(per).withColumn("_cv", cv_exact)
+    lettered = abc_letters(per).withColumn("_cv", F.round(cv_exact, 4))
     xyz = F.when(F.col("_cv").isNull(), "Z").when(F.col("_cv") <= XYZ_X_LIMIT, "X").when(F.col("_cv") <= XYZ_Y_LIMIT, "Y").otherwise("Z")
     return lettered.select(
-        "product_id", "abc", F.round("_cv", 4).alias("cv"), xyz.alias("xyz"), F.concat("abc", xyz).alias("segment")
+        "product_id", "abc", F.col("_cv").alias("cv"), xyz.alias("xyz"), F.concat("abc", xyz).alias("segment")
     )
 
 

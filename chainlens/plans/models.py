@@ -75,9 +75,9 @@ def order_delay_risk(star: Star, score_from: dt.date = SCORE_FROM) -> DataFrame:
     def featured(df: DataFrame) -> DataFrame:
         for key, table in enc.items():
             df = df.join(table, key, "left")
-        return df.fillna(0.0, subset=["supplier_rate", "product_rate", "depot_rate"]).withColumn(
-            "supplier_rate", F.coalesce("supplier_rate", prior)
-        )
+        # a supplier, product or depot without earlier orders gets the overall rate
+        rates = ("supplier_rate", "product_rate", "depot_rate")
+        return df.withColumns({rate: F.coalesce(rate, prior, F.lit(0.0)) for rate in rates})
 
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("supplier_type", "category", "region")]
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in ("supplier_type", "category", "region")],
@@ -87,7 +87,10 @@ def order_delay_risk(star: Star, score_from: dt.date = SCORE_FROM) -> DataFrame:
                    "supplier_type_oh", "category_oh", "region_oh"],
         outputCol="features",
     )
-    model = Pipeline(stages=[*indexers, onehot, assembler, LogisticRegression(maxIter=50, regParam=0.01)]).fit(featured(train))
+    model = Pipeline(stages=[*indexers, onehot, assembler, LogisticRegression(maxIter=50, regParam=0.01)])
+    known = featured(train).persist()  # every stage of the pipeline reads them
+    model = model.fit(known)
+    known.unpersist()
     scored = model.transform(featured(score))
     return scored.select("order_id", vector_to_array("probability")[1].alias("delay_risk"))
 

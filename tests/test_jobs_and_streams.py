@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens.jobs import loads, publish
+from chainlens.plans import executive
 from chainlens.sources.star import SCHEMAS, TABLES, SchemaMismatch, read_table
 from chainlens.streaming import streams
 from chainlens.streaming.sinks import read_appended, read_current
@@ -115,6 +116,19 @@ def test_distributor_history_closes_previous_row(spark):
     assert [(r.channel, r.is_current, r.valid_to) for r in rows] == [("GT", False, closed_at), ("MT", True, None)]
 
 
+def test_stored_history_takes_later_updates_once(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    t1 = t0 + dt.timedelta(days=30)
+    schema, out = SCHEMAS["dim_distributors"], os.path.join(scratch, "history")
+    first = spark.createDataFrame([(1, " A ", "gt", "X", "S", t0), (2, "B", "MT", "Y", "S", t0)], schema)
+    later = spark.createDataFrame([(1, " A ", "MT", "X", "S", t1)], schema)
+    for version, updates in enumerate([first, later]):
+        loads.merge_distributor_history(spark, updates, out, version)
+    again = loads.merge_distributor_history(spark, later, out, 1)  # a repeated merge changes nothing
+    rows = sorted((r.distributor_id, r.distributor_name, r.channel, r.valid_to, r.is_current) for r in again.collect())
+    assert rows == [(1, " A ", "GT", t1.replace(tzinfo=None), False), (1, " A ", "MT", None, True), (2, "B", "MT", None, True)]
+
+
 def test_load_rejects_mistyped_column(spark, scratch):
     bad = spark.createDataFrame([(1, "x")], "product_id string, product_name string")
     bad.write.parquet(os.path.join(scratch, "dim_products.parquet"))
@@ -130,10 +144,12 @@ def test_load_rerun_replaces_output(spark, data_root, scratch):
     assert first == second and set(first) == set(TABLES)
     for t, r in first.items():
         assert r.rows_loaded + r.rows_quarantined + r.exact_repeats == r.rows_read
-        stored = spark.read.parquet(os.path.join(out, t))
-        assert stored.count() == r.rows_read - r.exact_repeats
-    q = spark.read.parquet(os.path.join(out, "fact_orders")).where("load_status = 'quarantined'")
-    assert q.where(F.col("failed_key").isNull()).count() == 0
+        clean = spark.read.parquet(os.path.join(out, t))
+        bad = spark.read.parquet(os.path.join(out, "quarantine", t))
+        assert (clean.count(), bad.count()) == (r.rows_loaded, r.rows_quarantined)
+        assert clean.columns == SCHEMAS[t].fieldNames()
+        assert bad.where(F.col("failed_key").isNull()).count() == 0
+    assert first["fact_orders"].rows_quarantined > 0
 
 
 def test_publish_writes_each_kpi_and_skips_on_restart(spark, data_root, scratch):
@@ -148,6 +164,14 @@ def test_publish_writes_each_kpi_and_skips_on_restart(spark, data_root, scratch)
     assert first["top_skus"] == 5 and first["order_totals"] == 1
 
 
+def test_publish_refreshes_by_default(spark, data_root, scratch):
+    out = os.path.join(scratch, "pages")
+    for size in ("sf0.001", "sf0.01"):
+        publish.publish(spark, os.path.join(data_root, size), out, pages=["cross_page"]).collect()
+        now = executive.perfect_order_rate(spark, os.path.join(data_root, size)).collect()
+        assert read_current(spark, os.path.join(out, "perfect_order_rate")).collect() == now
+
+
 def test_upsert_replaces_null_keys_and_skips_replayed_batches(spark, scratch):
     from chainlens.streaming.sinks import upsert_batch
 
