@@ -34,7 +34,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 #: Pieces kept by a task's cache before it starts afresh; bounds a worker's memory.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 600_000
 #: Documents whose tokens are handed on at once.
 ROWS_AT_ONCE = 256
 #: Characters handled at once, so that arrays stay small for very long texts.
