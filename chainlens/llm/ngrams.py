@@ -2,12 +2,12 @@
 
 The first level of the trie maps a word's hash to its place and count.  The
 second maps a context's place, times the number of words, plus the word's place,
-to a quantised discount-smoothed chance; a third array of the same kind holds
-what each context leaves to words it was not seen with.  All levels grow with
-the corpus, live in mapped files, and are searched by context.
+to how often they were seen together; a third array of the same kind holds what
+each context leaves to words it was not seen with.  All levels grow with the
+corpus, live in mapped files, and are searched by context.
 
-Word pairs seen once count towards the discounts and are then left out.  Counts
-cover all learning documents.  A text's tokens are its words, A-Z lowered, and
+Every word pair is kept.  Pairs seen once, twice, and more often have discounts
+of their own.  Counts cover all learning documents.  A text's tokens are its words, A-Z lowered, and
 one end; a text begins in the context of an end.  Null texts count as empty.
 """
 
@@ -28,8 +28,7 @@ from chainlens.session import written
 
 #: The end of a text; no word holds a line break.
 END = b"\n"
-LEAST_PAIRS = 2
-#: Chances are kept as steps of their logarithm.
+#: What contexts leave to other words is kept as steps of its logarithm.
 STEPS = 4000.0
 #: Text that is counted at once.
 COUNTED_BYTES = 24 << 20
@@ -46,13 +45,14 @@ def keys_of(words: list[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Trie:
-    """The model: its levels, all learning tokens, and the number of different ones."""
+    """The model: its levels, all learning tokens, the number of different ones, and the discounts of pairs by count (the last for all higher counts)."""
 
     words: SortedMap
     pairs: SortedMap | None
     left: SortedMap | None
     total: int
     size: int
+    discounts: tuple[float, ...] = (0.0,)
 
     def chances(self, counts: np.ndarray) -> np.ndarray:
         """Chance of a token by its count alone; one more token stands for all unknown ones."""
@@ -74,7 +74,8 @@ class Trie:
         chance = alone[found.codes] * rest[before]
         distinct, at = np.unique(keys, return_inverse=True)
         _, seen = self.pairs.find(distinct)
-        return counts, alone, chance + np.where(seen > 0, np.exp(-(seen - 1) / STEPS), 0.0)[at]
+        seen = seen - np.array(self.discounts)[np.minimum(seen, len(self.discounts) - 1)]
+        return counts, alone, chance + seen[at] / np.maximum(counts, 1)[before]
 
     def score(self, texts: list[bytes]) -> pd.DataFrame:
         found = tokens(texts)
@@ -120,31 +121,18 @@ def fit(documents: DataFrame) -> Trie:
 
     seen, times = Observation(), F.col("n")
     pairs = counted(documents, pair_keys).observe(seen, *[F.count_if(times == k).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    pairs = written(pairs.where(times >= LEAST_PAIRS), "pair-counts")
-    # discounts of pairs seen twice and more often, from how many pairs were seen 1, 2, 3 and 4 times
+    pairs = written(pairs, "pair-counts")
+    # discounts of pairs seen once, twice and more often, from how many pairs were seen 1, 2, 3 and 4 times
     n1, n2, n3, n4 = (max(1, seen.get[f"n{k}"]) for k in (1, 2, 3, 4)) if size else (1, 1, 1, 1)
     share = n1 / (n1 + 2 * n2)
-    twice, more = (min(k - 0.05, max(0.1, k - (k + 1) * share * b / a)) for k, a, b in ((2, n2, n3), (3, n3, n4)))
-
-    context = F.floor(F.col("key") / F.lit(max(1, size))).cast("long")
-    context_counts = context_sizes(pairs.select(context.alias("context")), trie)
-    kept = pairs.withColumn("context", context).join(context_counts, "context").select(
-        "key", "context", ((times - F.when(times == 2, twice).otherwise(more)) / F.col("all")).alias("chance"))
-    kept = written(kept, "pair-chances")
-    left = written(kept.groupBy("context").agg(F.greatest(1 - F.sum("chance"), F.lit(1e-6)).alias("rest")), "context-rests")
-    return Trie(
-        trie.words, sorted_map(kept.withColumn("value", quantised(F.col("chance"))), kept.count(), "pairs"),
-        sorted_map(left.select(F.col("context").alias("key"), quantised(F.col("rest")).alias("value")), left.count(), "rests"), total, size)
-
-
-def context_sizes(contexts: DataFrame, trie: Trie) -> DataFrame:
-    """``all``: how often each context was seen, from the trie's first level."""
+    once, twice, more = (min(k - 0.05, max(0.1, k - (k + 1) * share * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
-    def look_up(batches):
-        for batch in batches:
-            yield pd.DataFrame({"context": batch["context"], "all": trie.words.values_at(batch["context"].to_numpy())})
-
-    return contexts.distinct().mapInPandas(look_up, "context long, all long")
+    context = F.expr(f"key div {max(1, size)}")
+    taken = F.when(times == 1, once).when(times == 2, twice).otherwise(more)
+    left = written(pairs.groupBy(context.alias("key")).agg((F.sum(taken) / F.sum("n")).alias("rest")), "context-rests")
+    return Trie(
+        trie.words, sorted_map(pairs.withColumn("value", F.least("n", F.lit(2**32 - 1))), pairs.count(), "pairs"),
+        sorted_map(left.select("key", quantised(F.col("rest")).alias("value")), left.count(), "rests"), total, size, (0.0, once, twice, more))
 
 
 def scores(trie: Trie, text: Column) -> Column:

@@ -54,3 +54,11 @@ def test_scores(spark, monkeypatch):
         _, _, chance = trie.token_chances(after)
         assert chance[1::2].sum() == pytest.approx(1.0, abs=1e-3)
     assert ngrams.fit(docs.limit(0)).total == 0
+
+
+def test_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    texts = ["red fox", "blue hen", "red hen", "red hen", "old fox", "old fox"]
+    trie = ngrams.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    once, never = (trie.score([t])["score"][0] for t in (b"blue hen", b"blue fox"))
+    assert trie.score([b"hen"])["base_score"][0] == trie.score([b"fox"])["base_score"][0]
+    assert once > never + 0.1
