@@ -6,13 +6,13 @@ shards of its nearest pivots, so shards overlap.  Each shard builds a graph in
 which robust pruning keeps few, well-spread neighbours, and the lists that a
 node got in its shards are joined.  Search walks greedily from the shard's
 medoid to the query and then widens as long as neighbours stay within range.
-Every link is verified in double precision.  A recall audit compares the links
-of a fixed number of nodes with those found by brute force, and repeats the
-search with more overlap if too many are missing.
+Every link is verified in double precision, counts if any shard finds it, and
+counts once.
 
-Large shards are cut into blocks: each block has its own graph, and every query
-of the shard searches each of them.  Tasks return counts and one link per node
-to the root of its group, never all pairs.
+A shard of more than ``BLOCK`` nodes may hold a dense group, whose lists of links
+would grow with its square.  It is cut into blocks that are compared pair by
+pair, without a graph, and tasks return counts and one link per node to the root
+of its group.
 
 A vector that is null, zero, or holds a null or a value that is not finite, or
 whose label is null, links with nothing.  Copies of a vector link to each other.
@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from chainlens.llm.components import components
 from chainlens.llm.tables import read_table
@@ -152,7 +153,7 @@ def nodes_of(vectors: DataFrame) -> DataFrame:
 
 
 def sharded(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
-    """Nodes once for each of their shards, with the list of all their shards and their block in each."""
+    """Nodes once for each of their shards, with the list of all their shards and the number of blocks in each."""
     share = min(1 / NODES_PER_PIVOT, MOST_PIVOTS / max(1, total))
     chosen = nodes.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
     pivots: dict[int, list] = {}
@@ -163,7 +164,7 @@ def sharded(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
 
     def assign(batches):
         for batch in batches:
-            batch["shards"] = [[-1]] * len(batch)
+            batch["shards"] = [[min(g, ~g)] for g in batch["grp"].tolist()]  # without pivots, a group is one shard; pivots are not negative
             for grp, own in batch.groupby("grp"):
                 if grp in sent.value:
                     ids, centres = sent.value[grp]
@@ -172,9 +173,13 @@ def sharded(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
             yield batch[["grp", "node", "vec", "copies", "shards"]]
 
     placed = nodes.mapInPandas(assign, "grp long, node long, vec array<float>, copies long, shards array<long>")
-    placed = written(placed.withColumn("shard", F.explode("shards")), "shards")
+    return written(in_blocks(written(placed.withColumn("shard", F.explode("shards")), "shards")), "sharded")
+
+
+def in_blocks(placed: DataFrame) -> DataFrame:
+    """``placed`` with the number of ``blocks`` of each shard."""
     sizes = placed.groupBy("grp", "shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    return placed.join(sizes, ["grp", "shard"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    return placed.join(sizes, ["grp", "shard"])
 
 
 def graph(placed: DataFrame) -> DataFrame:
@@ -184,39 +189,69 @@ def graph(placed: DataFrame) -> DataFrame:
         ids = rows["node"].to_numpy()
         return pd.DataFrame({"node": ids, "near": [ids[x[x >= 0]] for x in build(unit(rows["vec"]))]})
 
-    built = placed.groupBy("grp", "shard", "block").applyInPandas(lists, "node long, near array<long>")
+    built = placed.groupBy("grp", "shard").applyInPandas(lists, "node long, near array<long>")
     return built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("around"))  # one list per shard of the node
 
 
-def found_links(placed: DataFrame, around: DataFrame) -> DataFrame:
-    """Per node and search: ``links`` (vectors it links to there) and ``root`` (a node of its group)."""
-    known = placed.join(around, "node")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    columns = ["grp", "shard", "node", "vec", "copies", "shards"]
-    data = known.select(*columns, "around", F.col("block").alias("i"), F.explode(every).alias("j"), F.lit(True).alias("data"))
-    queries = placed.select(*columns, F.array().cast("array<long>").alias("around"), F.explode(every).alias("i"), F.col("block").alias("j"), F.lit(False).alias("data"))
+def shared_shards(ours: np.ndarray, theirs: np.ndarray, large: np.ndarray) -> np.ndarray:
+    """For rows of shards, which of ``ours`` are large and also in ``theirs``."""
+    return (ours[:, :, None] == theirs[:, None, :]).any(2) & np.isin(ours, large)
+
+
+def walked_links(placed: DataFrame, around: DataFrame, large: np.ndarray) -> DataFrame:
+    """Per node and shard: the nodes ``near`` it that a walk over the graph finds, their ``copies``, and ``root`` (a node of its group).
+
+    Pairs that share a large shard are left to ``compared_links``.
+    """
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
-        own, asked = rows[rows["data"]], rows[~rows["data"]]
-        if not len(own) or not len(asked):
+        ids, n = rows["node"].to_numpy(), len(rows)
+        ends = np.concatenate(rows["around"].to_numpy()).astype(np.int64)
+        counts = rows["around"].str.len().to_numpy()
+        at = np.minimum(np.searchsorted(ids, ends), n - 1)
+        lists = np.full((n, max(1, counts.max())), -1)
+        lists[np.repeat(np.arange(n), counts), np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)] = np.where(ids[at] == ends, at, -1)
+        vectors, shards = unit(rows["vec"]), np.stack(rows["shards"].to_numpy())
+        single = vectors.astype(np.float32)
+        q, v = search(single, lists, single, COSINE - 1e-4)
+        good = np.zeros(len(q), bool)
+        for s in range(0, len(q), 50_000):
+            a, b = q[s : s + 50_000], v[s : s + 50_000]
+            good[s : s + 50_000] = (a != b) & (np.einsum("kd,kd->k", vectors[a], vectors[b]) >= COSINE) & ~shared_shards(shards[a], shards[b], large).any(1)
+        q, v = q[good], v[good]
+        q, v = np.divmod(np.unique(np.concatenate([q * n + v, v * n + q])), n)  # a link found from one end holds for both
+        some, first = np.unique(q, return_index=True)
+        near, copies = (np.split(x[v], first[1:]) if len(q) else [] for x in (ids, rows["copies"].to_numpy()))
+        return pd.DataFrame({"node": ids[some], "near": near, "copies": copies, "root": ids[roots(n, q, v)][some]})
+
+    return placed.join(around, "node").groupBy("grp", "shard").applyInPandas(links, "node long, near array<long>, copies array<long>, root long")
+
+
+def compared_links(placed: DataFrame, asked: DataFrame, large: np.ndarray) -> DataFrame:
+    """Per node of ``asked`` and block of ``placed``: ``links`` (vectors it links to there) and ``root`` (a node of its group), from all pairs.
+
+    Two nodes that share several large shards are counted in the first of them.
+    """
+    columns = ["grp", "shard", "node", "vec", "copies", "shards"]
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    sides = [x.select(*columns, "blocks", block.alias("block")) for x in (placed, asked)]
+    sizes = [x.groupBy("grp", "shard").agg(F.max("blocks").alias("others")) for x in sides]
+    every = F.explode(F.sequence(F.lit(0), F.col("others") - 1))
+    data = sides[0].join(sizes[1], ["grp", "shard"]).select(*columns, F.col("block").alias("i"), every.alias("j"), F.lit(True).alias("data"))
+    queries = sides[1].join(sizes[0], ["grp", "shard"]).select(*columns, every.alias("i"), F.col("block").alias("j"), F.lit(False).alias("data"))
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        own, wanted = rows[rows["data"]], rows[~rows["data"]]
+        if not len(own) or not len(wanted):
             return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
-        ids, asked_ids = own["node"].to_numpy(), asked["node"].to_numpy()
-        ends = np.concatenate(own["around"].to_numpy()).astype(np.int64)
-        counts = own["around"].str.len().to_numpy()
-        at = np.minimum(np.searchsorted(ids, ends), len(ids) - 1)
-        lists = np.full((len(ids), max(1, counts.max())), -1)
-        lists[np.repeat(np.arange(len(ids)), counts), np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)] = np.where(ids[at] == ends, at, -1)
-        vectors, wanted = unit(own["vec"]), unit(asked["vec"])
-        q, v = search(vectors.astype(np.float32), lists, wanted.astype(np.float32), COSINE - 1e-4)
-        # two nodes that share several shards are counted in the first of them
-        ours, theirs, shard = np.stack(own["shards"].to_numpy()), np.stack(asked["shards"].to_numpy()), int(rows["shard"].iat[0])
+        ids, asked_ids = own["node"].to_numpy(), wanted["node"].to_numpy()
+        q, v = np.nonzero((unit(wanted["vec"]) @ unit(own["vec"]).T >= COSINE) & (asked_ids[:, None] != ids))
+        ours, theirs, shard = np.stack(wanted["shards"].to_numpy()), np.stack(own["shards"].to_numpy()), int(rows["shard"].iat[0])
         good = np.zeros(len(q), bool)
         for s in range(0, len(q), 50_000):
             a, b = q[s : s + 50_000], v[s : s + 50_000]
-            shared = (theirs[a][:, :, None] == ours[b][:, None, :]).any(2)
-            first = theirs[a, shared.argmax(1)] == shard
-            good[s : s + 50_000] = first & (np.einsum("kd,kd->k", wanted[a], vectors[b]) >= COSINE) & (asked_ids[a] != ids[b])
+            good[s : s + 50_000] = ours[a, shared_shards(ours[a], theirs[b], large).argmax(1)] == shard
         q, v = q[good], v[good]
         nodes = np.unique(np.concatenate([ids, asked_ids]))
         root = nodes[roots(len(nodes), np.searchsorted(nodes, asked_ids[q]), np.searchsorted(nodes, ids[v]))]
@@ -228,6 +263,22 @@ def found_links(placed: DataFrame, around: DataFrame) -> DataFrame:
     return data.unionByName(queries).groupBy("grp", "shard", "i", "j").applyInPandas(links, "node long, links long, root long")
 
 
+@F.pandas_udf(LongType())
+def copies_once(near: pd.Series, copies: pd.Series) -> pd.Series:
+    """Sum of ``copies`` over the different nodes of ``near``."""
+    return pd.Series([int(c[np.unique(n, return_index=True)[1]].sum()) for n, c in zip(near, copies)], dtype="int64")
+
+
+def found_links(placed: DataFrame) -> DataFrame:
+    """``node``, ``links`` and ``root``, in one or more rows per node: each link that any shard finds, once."""
+    large = np.array([r[0] for r in placed.where("blocks > 1").select("shard").distinct().collect()], np.int64)
+    small, dense = placed.where("blocks = 1"), placed.where("blocks > 1")
+    walked = written(walked_links(small, graph(small), large), "walked-links")
+    lists = walked.groupBy("node").agg(F.collect_list(F.struct("near", "copies")).alias("all"))  # one list per shard of the node
+    once = lists.select("node", copies_once(F.flatten("all.near"), F.flatten("all.copies")).alias("links"), F.col("node").alias("root"))
+    return once.unionByName(walked.select("node", F.lit(0).cast("long").alias("links"), "root")).unionByName(compared_links(dense, dense, large))
+
+
 def recall(nodes: DataFrame, counted: DataFrame, total: int) -> float:
     """Share of the true links of about ``AUDITED`` nodes that ``counted`` has, each node compared with all others."""
     picked = nodes.where(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1 << 30)) < int(min(1.0, AUDITED / max(1, total)) * (1 << 30)))
@@ -256,8 +307,7 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
     nodes = nodes_of(vectors)
     total = nodes.count()
     for overlap in OVERLAPS:
-        placed = written(sharded(nodes, total, overlap), "sharded")
-        links = written(found_links(placed, graph(placed)), "vector-links")
+        links = written(found_links(sharded(nodes, total, overlap)), "vector-links")
         counted = links.groupBy("node").agg(F.sum("links").alias("links"))
         if recall(nodes, counted, total) >= RECALL:
             break

@@ -46,3 +46,16 @@ def test_equals_all_pairs(spark, monkeypatch):
 
 def test_no_rows(spark):
     assert vectorgraph.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_link_missed_in_one_shard_counts_from_another(spark, monkeypatch):
+    monkeypatch.setattr(vectorgraph, "NODES_PER_PIVOT", 20)
+    r = np.random.default_rng(8)
+    vectors = [r.normal(size=16) for _ in range(150)]
+    vectors += [v + r.normal(size=16) * 0.02 for v in vectors]
+    nodes = vectorgraph.nodes_of(spark.createDataFrame([(i, [float(x) for x in v], 1, "x") for i, v in enumerate(vectors)], SCHEMA))
+    placed = vectorgraph.sharded(nodes, 300, 3)
+    # the search of every node's first shard finds nothing
+    later = placed.where("shard <> shards[0]")
+    found = {x["node"]: x["n"] for x in vectorgraph.found_links(later).groupBy("node").agg({"links": "sum"}).toDF("node", "n").collect()}
+    assert len(found) >= 290 and set(found.values()) == {1}
