@@ -234,6 +234,8 @@ def verified_links(distance: int):
 def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``distance``: ``prints`` has different values in ``print``."""
     sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).collect()
+    if len(sample) < 2:
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
     parts = plan(np.array([r[0] for r in sample], np.int64).view(np.uint64), prints.count(), distance)
 
     def keyed(batches):

@@ -76,3 +76,10 @@ def test_components_of_chains_and_stars(spark):
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     links = [(a, b) for a, b in links if a != b]
     assert found == joined({n for link in links for n in link}, links)
+
+
+@pytest.mark.parametrize("text", ["one text and its copies", "", None])
+def test_table_of_copies(spark, text):
+    docs = spark.createDataFrame([(i, text) for i in (4, 3, 9)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"]) for r in simhash.near_duplicate_groups(docs).collect()) == [(3, 3), (4, 3), (9, 3)]
+    assert [r["doc_id"] for r in simhash.one_of_each_group(docs).collect()] == [3]
