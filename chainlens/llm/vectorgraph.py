@@ -14,6 +14,11 @@ would grow with its square.  It is cut into blocks that are compared pair by
 pair, without a graph, and tasks return counts and one link per node to the root
 of its group.
 
+A recall audit compares sampled nodes with all others until enough of them have
+links.  If the search finds too small a share of an average node's links, it is
+repeated with more overlap, and in the end all pairs of a label are compared.  A
+table with few links is compared whole by the audit, whose links are then used.
+
 A vector that is null, zero, or holds a null or a value that is not finite, or
 whose label is null, links with nothing.  Copies of a vector link to each other.
 Rows without an id keep a null group.
@@ -38,7 +43,7 @@ NODES_PER_PIVOT, MOST_PIVOTS = 400, 16_384
 BLOCK = 1500
 #: Neighbours kept by pruning, its slack, the nearest nodes it chooses from, and the width of the greedy search.
 DEGREE, SLACK, POOL, BEAM = 16, 1.2, 64, 12
-#: Nodes whose links are checked by brute force, the share to be found, and the overlaps tried in turn.
+#: Nodes with links that are checked by brute force, the share of a node's links to be found, and the overlaps tried in turn.
 AUDITED, RECALL, OVERLAPS = 256, 0.97, (3, 6, 12)
 
 
@@ -279,38 +284,51 @@ def found_links(placed: DataFrame) -> DataFrame:
     return once.unionByName(walked.select("node", F.lit(0).cast("long").alias("links"), "root")).unionByName(compared_links(dense, dense, large))
 
 
-def recall(nodes: DataFrame, counted: DataFrame, total: int) -> float:
-    """Share of the true links of about ``AUDITED`` nodes that ``counted`` has, each node compared with all others."""
-    picked = nodes.where(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1 << 30)) < int(min(1.0, AUDITED / max(1, total)) * (1 << 30)))
-    rows = picked.select("grp", "node", "vec").collect()
-    asked: dict[int, list] = {}
-    for r in rows:
-        asked.setdefault(r["grp"], []).append((r["node"], np.array(r["vec"])))
+def all_pairs(nodes: DataFrame, share: float = 1.0) -> DataFrame:
+    """Links as in ``compared_links`` of a hashed ``share`` of the nodes, each compared with all others of its group."""
+    whole = nodes.withColumn("shard", F.lit(-1).cast("long")).withColumn("shards", F.array("shard"))
+    picked = whole.where(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return written(compared_links(in_blocks(whole), in_blocks(picked), np.array([-1])), "compared-links")
 
-    def compare(batches):
-        for batch in batches:
-            n = 0
-            for grp, own in batch.groupby("grp"):
-                if grp in asked:
-                    near = unit(pd.Series([a[1] for a in asked[grp]])) @ unit(own["vec"]).T >= COSINE
-                    near &= np.array([a[0] for a in asked[grp]])[:, None] != own["node"].to_numpy()
-                    n += int((near @ own["copies"].to_numpy()).sum())
-            yield pd.DataFrame({"n": [n]})
 
-    true = nodes.select("grp", "node", "vec", "copies").mapInPandas(compare, "n long").agg(F.sum("n")).first()[0] or 0
-    found = counted.join(picked.select("node"), "node", "left_semi").agg(F.sum("links")).first()[0] or 0
-    return found / true if true else 1.0
+def per_node(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("links").alias("links")).where("links > 0")
 
 
-def near_duplicates(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` (smallest id reachable by links) for every row of ``vectors``."""
-    nodes = nodes_of(vectors)
+def audited(nodes: DataFrame, total: int) -> tuple[DataFrame, bool]:
+    """True links of ``AUDITED`` nodes that have some or more, or else of all nodes; and whether it is all."""
+    share = min(1.0, AUDITED / max(1, total))
+    while True:
+        true = all_pairs(nodes, share)
+        if share == 1 or per_node(true).count() >= AUDITED:
+            return true, share == 1
+        share = min(1.0, 16 * share)
+
+
+def recall(true: DataFrame, links: DataFrame) -> float:
+    """Mean share of the ``true`` links of a node that ``links`` has."""
+    both = per_node(true).withColumnRenamed("links", "true").join(per_node(links), "node", "left")
+    return both.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true"))).first()[0]
+
+
+def links_of(nodes: DataFrame) -> DataFrame:
+    """``node``, ``links`` and ``root``, in one or more rows per node."""
     total = nodes.count()
+    true, whole = audited(nodes, total)
+    if whole:
+        return true
     for overlap in OVERLAPS:
         links = written(found_links(sharded(nodes, total, overlap)), "vector-links")
-        counted = links.groupBy("node").agg(F.sum("links").alias("links"))
-        if recall(nodes, counted, total) >= RECALL:
-            break
+        if recall(true, links) >= RECALL:
+            return links
+    return all_pairs(nodes)
+
+
+def near_duplicates(vectors: DataFrame) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` (smallest id reachable by links) for every row of ``vectors``."""
+    nodes = nodes_of(vectors)
+    links = links_of(nodes)
+    counted = per_node(links)
     group = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     full = nodes.join(counted, "node", "left").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = full.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -1,6 +1,7 @@
 """Links between vectors, against all pairs."""
 
 import numpy as np
+import pytest
 
 from chainlens.llm import vectorgraph
 
@@ -26,7 +27,9 @@ def by_pairs(rows):
     return sorted(found)
 
 
-def test_equals_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("audited", [vectorgraph.AUDITED, 20])  # the whole table, and a sample
+def test_equals_all_pairs(spark, monkeypatch, audited):
+    monkeypatch.setattr(vectorgraph, "AUDITED", audited)
     monkeypatch.setattr(vectorgraph, "NODES_PER_PIVOT", 60)
     monkeypatch.setattr(vectorgraph, "BLOCK", 80)  # so that the dense group is cut
     r = np.random.default_rng(4)
@@ -59,3 +62,15 @@ def test_link_missed_in_one_shard_counts_from_another(spark, monkeypatch):
     later = placed.where("shard <> shards[0]")
     found = {x["node"]: x["n"] for x in vectorgraph.found_links(later).groupBy("node").agg({"links": "sum"}).toDF("node", "n").collect()}
     assert len(found) >= 290 and set(found.values()) == {1}
+
+
+def test_compares_all_pairs_if_the_search_misses_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(vectorgraph, "AUDITED", 10)
+    r = np.random.default_rng(9)
+    hot, vectors = r.normal(size=16), [r.normal(size=16) for _ in range(150)]
+    vectors += [v + r.normal(size=16) * 0.02 for v in vectors[:60]] + [hot + r.normal(size=16) * 0.02 for _ in range(80)]
+    rows = [(i, [float(np.float32(x)) for x in v], 1, "x") for i, v in enumerate(vectors)]
+    search = vectorgraph.found_links
+    monkeypatch.setattr(vectorgraph, "found_links", lambda placed: vectorgraph.per_node(search(placed)).where("links > 5").selectExpr("node", "links", "node AS root"))
+    found = vectorgraph.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(x) for x in found) == by_pairs(rows)
