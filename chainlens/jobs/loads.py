@@ -1,6 +1,6 @@
 """Load and merge jobs that write tables.
 
-* ``load_star`` reads the eight raw tables with their declared schemas (failing
+* ``load_star`` reads the eight raw tables, from Parquet or CSV, with their declared schemas (failing
   on a missing or mistyped column), drops exact repeats, normalises coded text,
   and writes clean rows to ``<output>/<table>`` and facts with a null or unknown
   dimension key to ``<output>/quarantine/<table>``, with the failing key named.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.text import CHANNELS, DELIVERY_STATUSES, ORDER_STATUSES, REORDER_FLAGS, canonical
 from chainlens.session import join_path, scratch_path
-from chainlens.sources.star import DIMENSIONS, FACT_KEYS, SCHEMAS, TABLES, read_table
+from chainlens.sources.star import DIMENSIONS, FACT_KEYS, SCHEMAS, TABLES, read_csv_table, read_table
 from chainlens.streaming.sinks import read_current, upsert_batch
 from chainlens.streaming.streams import arrivals
 
@@ -68,9 +68,11 @@ def _tag_bad_keys(df: DataFrame, table: str, dims: dict[str, DataFrame]) -> Data
     return df.withColumn("failed_key", failed).drop(*[f"_k{i}" for i in range(len(FACT_KEYS[table]))])
 
 
-def load_star(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
-    """Load, clean and write the eight tables; return one summary row per table."""
-    raw = {t: read_table(spark, tables_dir, t, validate=True) for t in TABLES}
+def load_star(spark: SparkSession, tables_dir: str, output: str, format: str = "parquet") -> DataFrame:
+    """Load the eight tables from files of ``format`` (parquet or csv), clean and write them; return one summary row per table."""
+    if format not in ("parquet", "csv"):
+        raise ValueError(f"format is parquet or csv, not {format}")
+    raw = {t: read_csv_table(spark, tables_dir, t) if format == "csv" else read_table(spark, tables_dir, t, validate=True) for t in TABLES}
     summaries = []
     for table in TABLES:
         distinct = raw[table].distinct()

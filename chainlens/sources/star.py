@@ -121,6 +121,22 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = False
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read ``<name>.csv`` (with a header; quotes in quoted text are doubled) with the declared schema.
+
+    Columns are matched by name, whatever their order.  A missing column fails
+    here, a value of another type when it is read.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    path, declared = join_path(root, f"{name}.csv"), SCHEMAS[name]
+    found = reader.csv(path).columns
+    for column in declared.fieldNames():
+        if column not in found:
+            raise SchemaMismatch(f"{name}: missing column {column}")
+    stored = T.StructType([declared[c] if c in declared.fieldNames() else T.StructField(c, T.StringType()) for c in found])
+    return reader.schema(stored).csv(path).select(*declared.fieldNames())
+
+
 class Star:
     """Lazy holder of the eight tables, read from a folder or given as DataFrames."""
 

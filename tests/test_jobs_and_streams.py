@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainlens.jobs import loads, publish
 from chainlens.plans import executive
-from chainlens.sources.star import SCHEMAS, TABLES, SchemaMismatch, read_table
+from chainlens.sources.star import SCHEMAS, TABLES, SchemaMismatch, read_csv_table, read_table
 from chainlens.streaming import streams
 from chainlens.streaming.sinks import read_appended, read_current
 
@@ -152,6 +152,34 @@ def test_load_rerun_replaces_output(spark, data_root, scratch):
     assert first["fact_orders"].rows_quarantined > 0
 
 
+def test_load_from_csv_equals_load_from_parquet(spark, data_root, scratch, monkeypatch):
+    tables = ["dim_depots", "fact_shipments"]
+    monkeypatch.setattr(loads, "TABLES", tables)
+    root, csv = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "csv")
+    for t in tables:  # columns in another order, and one that is not declared
+        rows = read_table(spark, root, t).select(*reversed(SCHEMAS[t].fieldNames()), F.lit('a "b",\nc').alias("extra"))
+        # the writer trims text and cuts microseconds otherwise
+        kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        rows.write.options(header=True, escape='"', **kept).csv(os.path.join(csv, f"{t}.csv"))
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    assert loads.load_star(spark, csv, b, format="csv").collect() == loads.load_star(spark, root, a).collect()
+    for t in tables:
+        one, other = (spark.read.parquet(os.path.join(x, t)) for x in (a, b))
+        assert one.schema == other.schema
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, other.collect()))
+
+
+def test_csv_with_missing_column_or_mistyped_value_fails(spark, scratch):
+    path = os.path.join(scratch, "dim_suppliers.csv")
+    spark.createDataFrame([(1, "x")], "supplier_id int, city string").write.csv(path, header=True)
+    with pytest.raises(SchemaMismatch):
+        read_csv_table(spark, scratch, "dim_suppliers")
+    columns = SCHEMAS["dim_suppliers"].fieldNames()
+    spark.createDataFrame([tuple("x" for _ in columns)], columns).write.mode("overwrite").csv(path, header=True)
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv_table(spark, scratch, "dim_suppliers").collect()
+
+
 def test_publish_writes_each_kpi_and_skips_on_restart(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "pages")
