@@ -26,9 +26,10 @@ RECOMMENDED_CONF = {
 
 
 # Short local runs spend most of their time warming up the JIT; stopping at the
-# first compiler tier roughly halves a cold run of the KPI suite.  Long-lived
-# cluster executors should keep the JVM default.
-LOCAL_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1"
+# first compiler tier roughly halves a cold run of the KPI suite.  That tier's
+# code cache is small by default and fills up in a long session.  Long-lived
+# cluster executors should keep the JVM defaults.
+LOCAL_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 # Work folders of local sessions that name none, by application id.
 _LOCAL_FOLDERS: dict[str, str] = {}

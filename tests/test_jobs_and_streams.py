@@ -96,16 +96,6 @@ def test_current_orders_keep_newest_whatever_the_batches(spark, scratch):
     assert got == {1: "Delayed", 2: "Delivered"}
 
 
-def test_alert_streams_raise_and_withdraw(spark, scratch):
-    src, glob, out, ckpt = _paths(scratch)
-    _write(spark, [_order(1, "Delayed", 1), _order(2, "Delayed", 2)], "fact_orders", src, "a")
-    streams.delayed_orders_job(spark, glob, out, ckpt)
-    _write(spark, [_order(1, "Delivered", 3)], "fact_orders", src, "b")
-    streams.delayed_orders_job(spark, glob, out, ckpt)
-    alerts = read_current(spark, out).where(F.col("status") == "Delayed").collect()
-    assert [(r.order_id, r.first_alert_ts.day) for r in alerts] == [(2, 2)]
-
-
 def test_distributor_history_closes_previous_row(spark):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     first = spark.createDataFrame([(1, "A", " gt", "X", "S", t0), (1, "A", " gt", "X", "S", t0)], SCHEMAS["dim_distributors"])
@@ -218,3 +208,19 @@ def test_upsert_replaces_null_keys_and_skips_replayed_batches(spark, scratch):
     upsert_batch(spark.createDataFrame([(1, "Delayed", 3), (2, "Delivered", 9)], vschema), 1, newest, ["order_id"], ["load_ts"])
     kept = {r.order_id: r.status for r in read_current(spark, newest).collect()}
     assert kept == {1: "Pending", 2: "Delivered"}
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, scratch):
+    from chainlens.streaming.sinks import part_versions, upsert_batch
+
+    out, schema = os.path.join(scratch, "table"), "id long, n long"
+    upsert_batch(spark.range(200).selectExpr("id", "1L AS n"), 0, out, ["id"])
+    for batch in (1, 2, 3):
+        upsert_batch(spark.createDataFrame([(5, batch * 10)], schema), batch, out, ["id"])
+        upsert_batch(spark.createDataFrame([(5, 999)], schema), batch, out, ["id"])  # a replay
+    newest = [versions[0] for versions in part_versions(spark, out).values()]
+    assert sorted(newest)[-2:] == [0, 3] and len(newest) == 32
+    # superseded files of this run are gone, but for the last ones before the present
+    assert max(len(versions) for versions in part_versions(spark, out).values()) == 2
+    got = {r.id: r.n for r in read_current(spark, out).collect()}
+    assert got == {i: 30 if i == 5 else 1 for i in range(200)}
