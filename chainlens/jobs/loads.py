@@ -8,7 +8,8 @@
 * ``merge_current`` streams fact files in arrival order into a keyed table that
   keeps, per key, the version with the latest ``load_ts``.
 * ``merge_distributor_history`` maintains a validity-dated (type 2) history of
-  distributor attributes.
+  distributor attributes; ``merge_distributor_months`` does so month by month and
+  logs what each merge changed.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.text import CHANNELS, DELIVERY_STATUSES, ORDER_STATUSES, REORDER_FLAGS, canonical
+from chainlens.functions.text import CHANNELS, DELIVERY_STATUSES, ORDER_STATUSES, REORDER_FLAGS, canonical, folded
 from chainlens.session import join_path, scratch_path
 from chainlens.sources.star import DIMENSIONS, FACT_KEYS, SCHEMAS, TABLES, read_csv_table, read_table
-from chainlens.streaming.sinks import read_current, upsert_batch
+from chainlens.streaming.sinks import append_batch, read_appended, read_current, stored_rows, upsert_batch
 from chainlens.streaming.streams import arrivals
 
 # Folder, beside the clean tables, of the rows that a load sets aside.
@@ -143,7 +144,12 @@ def current_inventory_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
     ).select(*SCHEMAS["fact_inventory"].fieldNames())
 
 
-HISTORY_COLUMNS = ["distributor_id", "valid_from", "valid_to", "is_current", "distributor_name", "channel", "city", "state"]
+HISTORY_SCHEMA = (
+    "distributor_id long, valid_from timestamp, valid_to timestamp, is_current boolean, "
+    "distributor_name string, channel string, city string, state string"
+)
+HISTORY_COLUMNS = [column.split()[0] for column in HISTORY_SCHEMA.split(", ")]
+CHANGES_SCHEMA = "batch_month date, versions long, new_distributors long, closed_versions long, channel_changes long, city_changes long"
 
 
 def distributor_history(updates: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -170,16 +176,12 @@ def distributor_history(updates: DataFrame, history: DataFrame | None = None) ->
 def merge_distributor_history(spark: SparkSession, updates: DataFrame, history_path: str, version: int) -> DataFrame:
     """Merge updates into the history table stored at ``history_path`` as a new committed version.
 
-    Only the distributors with updates are dated anew; a version that is already
-    committed is not merged again.
+    Only the distributors with updates are read and dated anew; a version that is
+    already committed is not merged again.
     """
-    current = read_current(spark, history_path)
-    if current is not None:
-        changed = updates.select(F.col("distributor_id").alias("_id")).distinct()
-        current = current.join(changed, F.col("distributor_id").eqNullSafe(F.col("_id")), "left_semi")
-    merged = distributor_history(updates, current)
-    upsert_batch(merged, version, history_path, ["distributor_id", "valid_from"])
-    return read_current(spark, history_path)
+    known = stored_rows(updates, version, history_path, ["distributor_id"], HISTORY_SCHEMA)
+    upsert_batch(distributor_history(updates, known), version, history_path, ["distributor_id"])
+    return read_current(spark, history_path, HISTORY_SCHEMA)
 
 
 def distributor_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +190,48 @@ def distributor_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_distributor_history(spark, updates, scratch_path(spark, "distributor-history"), 0)
 
 
+def history_changes(updates: DataFrame, known: DataFrame) -> DataFrame:
+    """One row: what ``updates`` change in a history of which ``known`` holds the distributors concerned."""
+    new = distributor_history(updates).select("distributor_id", "valid_from", "channel", "city", F.lit(True).alias("_new"))
+    versions = new.unionByName(known.select("distributor_id", "valid_from", "channel", "city", F.lit(False).alias("_new")))
+    before = F.lag(F.struct(folded("channel").alias("channel"), "city")).over(Window.partitionBy("distributor_id").orderBy("valid_from"))
+    merged = versions.withColumn("_b", before).where("_new")
+    follows = F.col("_b").isNotNull()
+
+    def number(condition, name: str):
+        return F.coalesce(F.sum(condition.cast("long")), F.lit(0)).alias(name)
+
+    return merged.agg(
+        F.count(F.lit(1)).alias("versions"), number(~follows, "new_distributors"), number(follows, "closed_versions"),
+        number(follows & ~folded("channel").eqNullSafe(F.col("_b.channel")), "channel_changes"),
+        number(follows & ~F.col("city").eqNullSafe(F.col("_b.city")), "city_changes"),
+    )
+
+
+def merge_distributor_months(spark: SparkSession, updates: DataFrame, output: str) -> DataFrame:
+    """Merge updates month by month (UTC) into ``<output>/history``; return the log of what each merge changed.
+
+    A month's number is its version, so merging a month again changes neither the
+    history nor the log.  Months must be merged in the order of time.
+    """
+    history, log = join_path(output, "history"), join_path(output, "log")
+    monthly = updates.distinct().withColumn("_month", F.trunc(F.to_date("updated_at"), "month"))
+    for (month,) in sorted(monthly.select("_month").distinct().collect()):
+        version = month.year * 12 + month.month - 1
+        batch = monthly.where(F.col("_month") == F.lit(month)).drop("_month")
+        known = stored_rows(batch, version, history, ["distributor_id"], HISTORY_SCHEMA)
+        append_batch(history_changes(batch, known).select(F.lit(month).alias("batch_month"), "*"), version, log)
+        merge_distributor_history(spark, batch, history, version)
+    so_far = Window.orderBy("batch_month")  # one row per month
+    merges = read_appended(spark, log, schema=CHANGES_SCHEMA)
+    return merges.select(*[c.split()[0] for c in CHANGES_SCHEMA.split(", ")], F.sum("new_distributors").over(so_far).alias("current_distributors"))
+
+
+def distributor_master_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all distributor updates month by month into a fresh history and return the log of changes."""
+    return merge_distributor_months(spark, read_table(spark, tables_dir, "dim_distributors"), scratch_path(spark, "distributor-master"))
+
+
 CURRENT_ORDERS_UPSERT_SQL = """
 SELECT order_id, supplier_id, product_id, depot_id, order_date, expected_date, actual_date, year, month, ordered_qty,
        received_qty, total_cost, lead_time_actual,
@@ -215,6 +259,21 @@ SELECT distributor_id, updated_at AS valid_from,
 FROM v
 """
 
+DISTRIBUTOR_MASTER_MERGE_SQL = """
+WITH v AS (
+  SELECT DISTINCT distributor_id, updated_at, lower(trim(channel)) AS channel, city FROM dim_distributors
+), p AS (
+  SELECT *, CAST(date_trunc('month', updated_at) AS DATE) AS batch_month, row_number() OVER w AS nth,
+         lag(channel) OVER w AS old_channel, lag(city) OVER w AS old_city
+  FROM v WINDOW w AS (PARTITION BY distributor_id ORDER BY updated_at)
+)
+SELECT batch_month, COUNT(*) AS versions, COUNT(*) FILTER (nth = 1) AS new_distributors, COUNT(*) FILTER (nth > 1) AS closed_versions,
+       COUNT(*) FILTER (nth > 1 AND channel IS DISTINCT FROM old_channel) AS channel_changes,
+       COUNT(*) FILTER (nth > 1 AND city IS DISTINCT FROM old_city) AS city_changes,
+       CAST(SUM(COUNT(*) FILTER (nth = 1)) OVER (ORDER BY batch_month) AS BIGINT) AS current_distributors
+FROM p GROUP BY batch_month
+"""
+
 
 def _load_sql() -> str:
     parts = []

@@ -1,15 +1,19 @@
-"""Publish every dashboard KPI as its own table, page by page.
+"""Publish every dashboard KPI as its own table, page by page, and report what a refresh changed.
 
-Each KPI is written as a new version ``<output>/<kpi>/v=<run>`` and becomes
-visible when Spark's committer writes its ``_SUCCESS`` marker, so readers never
-see a half-written table and the previous version stays readable until then.
-Every call is a new run over the present data.  To resume a run that broke off,
-name its number: the KPIs it already committed are then skipped.
+Each KPI is written as a new version ``<output>/<kpi>/v=<run>``.  When all
+tables of a run are there, the run's index ``<output>/runs/v=<run>`` is written:
+it names the version of every published table.  Readers follow the newest index,
+so all tables switch over at once, and never see a half-written table or run.
+
+Every call is a new run over the present data.  A run that broke off is resumed
+on request, by its number or as the last one without an index; the KPIs that it
+already committed are then skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,33 +49,103 @@ PAGES = {
     "cross_page": [executive.efficiency_score, inventory.inventory_turnover, executive.perfect_order_rate],
 }
 
+INDEX, INDEX_SCHEMA = "runs", "kpi_name string, page string, version long"
+#: KPIs computed at once; most are too small to keep a cluster busy alone.
+AT_ONCE = 4
+
+
+def published_versions(spark: SparkSession, output: str, run: int | None = None) -> dict[str, tuple[str, int]]:
+    """Page and version of every published KPI, as of a finished run (the last one by default)."""
+    runs = committed_versions(spark, join_path(output, INDEX))
+    if run is None and not runs:
+        return {}
+    path = version_path(join_path(output, INDEX), runs[-1] if run is None else run)
+    return {r.kpi_name: (r.page, r.version) for r in spark.read.schema(INDEX_SCHEMA).parquet(path).collect()}  # one row per KPI
+
+
+def read_published(spark: SparkSession, output: str, kpi_name: str, run: int | None = None) -> DataFrame:
+    """A published KPI table, as of a finished run (the last one by default)."""
+    _, version = published_versions(spark, output, run)[kpi_name]
+    return spark.read.parquet(version_path(join_path(output, kpi_name), version))
+
 
 def publish(
-    spark: SparkSession, tables_dir: str, output: str, run: int | None = None, pages: Iterable[str] | None = None
+    spark: SparkSession, tables_dir: str, output: str, run: int | None = None, pages: Iterable[str] | None = None,
+    resume: bool = False, arrived_before: str | None = None,
 ) -> DataFrame:
     """Write the KPIs of ``pages`` (all by default); return (kpi_name, page, rows_written).
 
-    ``run`` resumes the run of that number; by default a new one starts.
+    ``run`` names a run to resume, and ``resume`` the last one that broke off; by
+    default a new run starts.  ``arrived_before`` (a timestamp as text) leaves out
+    fact rows that arrived later.
     """
     star = Star(spark, tables_dir)
+    if arrived_before:
+        star = star.as_of(arrived_before)
     chosen = list(pages) if pages is not None else list(PAGES)
     if run is None:
-        done = [v for fns in PAGES.values() for fn in fns for v in committed_versions(spark, join_path(output, fn.__name__))]
-        run = max(done, default=0) + 1
-    written = []
-    for page in chosen:
-        for fn in PAGES[page]:
-            base = join_path(output, fn.__name__)
-            target = version_path(base, run)
-            if run not in committed_versions(spark, base):
-                fn(star).write.mode("overwrite").parquet(target)
-            written.append(spark.read.parquet(target).agg(
-                F.lit(fn.__name__).alias("kpi_name"), F.lit(page).alias("page"),
-                F.count(F.lit(1)).alias("rows_written"),
-            ))
-    return reduce(lambda a, b: a.unionByName(b), written)
+        begun = {v for fns in PAGES.values() for fn in fns for v in committed_versions(spark, join_path(output, fn.__name__))}
+        finished = committed_versions(spark, join_path(output, INDEX))
+        last = max([*begun, *finished], default=0)
+        run = last if resume and last and last not in finished else last + 1
+
+    def write(fn) -> str:
+        base = join_path(output, fn.__name__)
+        if run not in committed_versions(spark, base):
+            fn(star).write.mode("overwrite").parquet(version_path(base, run))
+        return version_path(base, run)
+
+    kpis = [(fn, page) for page in chosen for fn in PAGES[page]]
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        paths = list(pool.map(write, [fn for fn, _ in kpis]))
+    index = published_versions(spark, output) | {fn.__name__: (page, run) for fn, page in kpis}
+    rows = spark.createDataFrame([(name, page, version) for name, (page, version) in index.items()], INDEX_SCHEMA)
+    rows.coalesce(1).write.mode("overwrite").parquet(version_path(join_path(output, INDEX), run))
+    counts = [
+        spark.read.parquet(path).agg(F.lit(fn.__name__).alias("kpi_name"), F.lit(page).alias("page"), F.count(F.lit(1)).alias("rows_written"))
+        for (fn, page), path in zip(kpis, paths)
+    ]
+    return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows in either table, rows only before (removed), rows only after (added).
+
+    Rows are compared on all columns, nulls are equal, and a repeated row counts
+    as often as it occurs.  Equal rows are counted together before the shuffle.
+    """
+    sides = before.withColumns({"_b": F.lit(1), "_a": F.lit(0)}).unionByName(after.withColumns({"_b": F.lit(0), "_a": F.lit(1)}))
+    rows = sides.groupBy(*before.columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+
+    def total(value, name: str):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
+
+    return rows.agg(
+        total(F.col("_b"), "rows_before"), total(F.col("_a"), "rows_after"),
+        total(F.greatest(F.col("_b") - F.col("_a"), F.lit(0)), "rows_removed"),
+        total(F.greatest(F.col("_a") - F.col("_b"), F.lit(0)), "rows_added"),
+    )
+
+
+def refresh_report(spark: SparkSession, output: str, before: int, after: int) -> DataFrame:
+    """What changed in each published table between two finished runs."""
+    index = published_versions(spark, output, after)
+    reports = []
+    for name, (page, _) in index.items():
+        changes = row_changes(read_published(spark, output, name, before), read_published(spark, output, name, after))
+        reports.append(changes.select(F.lit(name).alias("kpi_name"), F.lit(page).alias("page"), "*"))
+    return reduce(lambda a, b: a.unionByName(b), reports)
 
 
 def publish_dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all pages into a fresh folder under the session's checkpoint folder."""
     return publish(spark, tables_dir, scratch_path(spark, "dashboard"))
+
+
+def refresh_dashboard_tables(spark: SparkSession, tables_dir: str, cut_off: str = "2026-01-01 00:00:00Z") -> DataFrame:
+    """Publish the dashboard from the rows that arrived before ``cut_off``, refresh it from all rows, and report the changes."""
+    output = scratch_path(spark, "dashboard")
+    publish(spark, tables_dir, output, arrived_before=cut_off)
+    publish(spark, tables_dir, output)
+    before, after = committed_versions(spark, join_path(output, INDEX))
+    return refresh_report(spark, output, before, after)

@@ -75,6 +75,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("year", T.IntegerType()), ("month", T.IntegerType()), ("dispatched_cases", T.LongType()),
         ("unit_price", MONEY), ("total_revenue", MONEY), ("load_ts", UTC_TS),
     ),
+    # goods booked in at depots; kept beside the star, which the dashboard reads without it
+    "fact_goods_receipts": _schema(
+        ("receipt_id", T.LongType()), ("order_id", T.LongType()), ("depot_id", T.LongType()), ("product_id", T.LongType()),
+        ("receipt_date", T.DateType()), ("received_units", T.LongType()), ("snapshot_date", T.DateType()), ("load_ts", UTC_TS),
+    ),
 }
 
 DIMENSIONS = ("dim_products", "dim_suppliers", "dim_depots", "dim_distributors")
@@ -150,6 +155,11 @@ class Star:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Star":
         return cls(spark, None, frames)
 
+    def as_of(self, moment: str) -> "Star":
+        """The same tables with only the fact rows that arrived before ``moment`` (a timestamp as text)."""
+        arrived = F.col("load_ts") < F.lit(moment).cast("timestamp")
+        return Star(self.spark, None, {t: self.table(t).where(arrived) if t in FACTS else self.table(t) for t in TABLES})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:

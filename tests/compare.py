@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from chainlens.sources.star import TABLES
+from chainlens.sources.star import SCHEMAS
 
 
 def duck_rows(sql: str, root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -10,7 +10,7 @@ from compare import assert_same
 MODULES = [
     "chainlens.plans.executive", "chainlens.plans.inventory", "chainlens.plans.suppliers", "chainlens.plans.logistics",
     "chainlens.plans.sales", "chainlens.plans.quality", "chainlens.plans.customers", "chainlens.streaming.streams",
-    "chainlens.jobs.loads", "chainlens.plans.replenishment",
+    "chainlens.jobs.loads", "chainlens.plans.replenishment", "chainlens.jobs.receipts",
 ]
 
 

@@ -219,8 +219,42 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, scratch):
         upsert_batch(spark.createDataFrame([(5, batch * 10)], schema), batch, out, ["id"])
         upsert_batch(spark.createDataFrame([(5, 999)], schema), batch, out, ["id"])  # a replay
     newest = [versions[0] for versions in part_versions(spark, out).values()]
-    assert sorted(newest)[-2:] == [0, 3] and len(newest) == 32
+    assert sorted(newest) == [0] * 7 + [3]  # the session has 8 shuffle partitions
     # superseded files of this run are gone, but for the last ones before the present
     assert max(len(versions) for versions in part_versions(spark, out).values()) == 2
     got = {r.id: r.n for r in read_current(spark, out).collect()}
     assert got == {i: 30 if i == 5 else 1 for i in range(200)}
+
+
+def test_monthly_merges_log_their_changes_once(spark, scratch):
+    def row(i, channel, city, month):
+        return (i, f" N{i}", channel, city, "S", dt.datetime(2025, month, 3, 4, 5))
+
+    rows = [row(1, "GT", "X", 1), row(2, "MT", None, 1), row(1, " gt", "Y", 2), row(3, None, "Z", 4), row(2, None, None, 4), row(3, None, "Z", 4)]
+    updates, out = spark.createDataFrame(rows, SCHEMAS["dim_distributors"]), os.path.join(scratch, "master")
+    for _ in range(2):  # merged again, nothing changes
+        log = sorted(tuple(r) for r in loads.merge_distributor_months(spark, updates, out).collect())
+        assert log == [
+            (dt.date(2025, 1, 1), 2, 2, 0, 0, 0, 2), (dt.date(2025, 2, 1), 1, 0, 1, 0, 1, 2), (dt.date(2025, 4, 1), 2, 1, 1, 1, 0, 3),
+        ]
+        history = read_current(spark, os.path.join(out, "history"))
+        assert history.count() == 5 and history.where("is_current").count() == 3
+
+
+def test_receipts_are_matched_with_orders_and_snapshots(spark, scratch):
+    from chainlens.jobs.receipts import match_receipts
+    from chainlens.sources.star import Star
+
+    day, late = dt.date(2025, 2, 2), dt.date(2025, 2, 9)
+    receipts = [
+        (1, 1, 7, 5, day, 4, day, None), (1, 1, 7, 5, day, 4, day, None), (2, 1, 7, 5, late, 3, late, None), (3, None, 7, 5, day, 9, day, None),
+        (4, 8, None, 5, day, 2, day, None),
+    ]
+    stock = [(7, 5, day, 0, 0, s, 1, "NO", dt.datetime(2025, 2, s)) for s in (3, 4)]
+    frames = {"fact_goods_receipts": receipts, "fact_inventory": stock, "fact_orders": [_order(1, "Pending", 1), _order(2, "Pending", 1)]}
+    star = Star.of(spark, **{t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in frames.items()})
+    path = os.path.join(scratch, "unassigned")
+    assert sorted(tuple(r) for r in match_receipts(star, path).collect()) == [
+        (1, 10, None, 2, 7, late, 4, day, 7), (2, 10, None, 0, 0, None, 0, None, 0), (8, None, None, 1, 2, day, 0, None, 2),
+    ]
+    assert [r.receipt_id for r in spark.read.parquet(path).collect()] == [3]
