@@ -38,7 +38,7 @@ from chainlens.llm.words import slices, sums_of
 #: Documents that each item finds.
 BEST = 10
 #: Items of one automaton.
-ITEMS_AT_ONCE = 2000
+ITEMS_AT_ONCE = 1000
 #: Bytes of documents that are scanned and scored at once.
 SCANNED_BYTES = 1 << 20
 
