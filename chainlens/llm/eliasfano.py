@@ -3,27 +3,44 @@
 A key's high bits are written in unary, its low bits as they are, which takes
 about two bits more than log2 of the mean gap between keys.  A search jumps to
 the keys with the same high bits and looks for the first key that is not
-smaller.  Spark builds one file for each range of keys, writes it to shared
-storage, and hands it to the executors, where all tasks map the same pages.
+smaller.  Spark builds the files and writes them to the shared work folder.
+Where that is a mounted folder, tasks map what they need straight from it; files
+in a store that can't be mapped are first copied to the executors.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.session import scratch_path
 
 #: Keys in one file.
 KEYS_PER_FILE = 1_000_000
-HEAD = 6  # 64-bit numbers: first key, keys, low bits per key, and the lengths of the three arrays
+HEAD = 7  # 64-bit numbers: first key, keys, low bits per key, the lengths of the three arrays, and bytes per value
+#: 16-bit values above this stand for steps of a logarithm.
+EXACT, STEPS = 1 << 15, 1000.0
+
+
+def quantised(values: np.ndarray) -> np.ndarray:
+    """Numbers in 16 bits: exact up to ``EXACT``, then to a thousandth."""
+    steps = EXACT + np.rint(STEPS * np.log(np.maximum(values, EXACT) / EXACT))
+    return np.where(values <= EXACT, values, np.minimum(steps, 65535)).astype("<u2")
+
+
+def restored(codes: np.ndarray) -> np.ndarray:
+    """The numbers that ``quantised`` stands for."""
+    codes = codes.astype(np.int64)
+    return np.where(codes <= EXACT, codes, np.rint(EXACT * np.exp((codes - EXACT) / STEPS)).astype(np.int64))
 
 
 def packed(lows: np.ndarray, width: int) -> np.ndarray:
@@ -37,7 +54,7 @@ def packed(lows: np.ndarray, width: int) -> np.ndarray:
 
 
 def encoded(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """A file of rising ``keys`` (int64) and their ``values`` (uint32)."""
+    """A file of rising ``keys`` (int64) and their ``values`` (unsigned, of 16 or 32 bits)."""
     n, first = len(keys), int(keys[0])
     offsets = (keys - first).astype(np.uint64)
     width = max(0, (int(offsets[-1]) // n).bit_length() - 1)
@@ -47,18 +64,18 @@ def encoded(keys: np.ndarray, values: np.ndarray) -> bytes:
     upper = np.packbits(bits, bitorder="little").view("<u8")
     lower = packed(offsets & np.uint64((1 << width) - 1), width)
     zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))]).astype("<u8")
-    head = np.array([first, n, width, len(upper), len(lower), len(zeros)], "<u8")
-    return b"".join(x.tobytes() for x in (head, upper, lower, zeros, values.astype("<u4")))
+    head = np.array([first, n, width, len(upper), len(lower), len(zeros), values.itemsize], "<u8")
+    return b"".join(x.tobytes() for x in (head, upper, lower, zeros, values))
 
 
 class File:
     """One mapped file."""
 
     def __init__(self, data: np.ndarray):
-        self.first, self.n, self.width, upper, lower, zeros = map(int, data[: HEAD * 8].view("<u8"))
+        self.first, self.n, self.width, upper, lower, zeros, size = map(int, data[: HEAD * 8].view("<u8"))
         cuts = np.cumsum([HEAD, upper, lower, zeros]) * 8
         self.upper, self.lower, self.zeros = (data[a:b].view("<u8") for a, b in zip(cuts, cuts[1:]))
-        self.values = data[cuts[3] : cuts[3] + 4 * self.n].view("<u4")
+        self.values = data[cuts[3] : cuts[3] + size * self.n].view(f"<u{size}")
 
     def keys_before(self, high: np.ndarray) -> np.ndarray:
         """Number of keys whose high bits are below ``high``: the ones before the zero number ``high - 1``."""
@@ -98,10 +115,23 @@ class File:
         return np.where(hit & (self.low(np.minimum(at, self.n - 1)) == low), at, -1)
 
 
+    def keys(self) -> np.ndarray:
+        """All keys."""
+        bits = np.unpackbits(self.upper.view(np.uint8), bitorder="little")
+        highs = np.flatnonzero(bits)[: self.n] - np.arange(self.n)
+        return (highs << self.width | self.low(np.arange(self.n)).astype(np.int64)) + self.first
+
+
+def mapped(name: str) -> File | None:
+    """A file by its path, or by its name where it was copied; None if it has no keys."""
+    path = name if os.path.isabs(name) else SparkFiles.get(name)
+    return File(np.memmap(path, np.uint8, "r")) if os.path.getsize(path) > HEAD * 8 else None
+
+
 @functools.lru_cache(maxsize=8)
 def opened(names: tuple[str, ...]) -> tuple[list[File], np.ndarray, np.ndarray]:
     """A map's files in the order of their keys, their first keys, and the place at which each begins."""
-    files = [File(np.memmap(path, np.uint8, "r")) for path in map(SparkFiles.get, names) if os.path.getsize(path) > HEAD * 8]
+    files = [f for f in map(mapped, names) if f]
     files.sort(key=lambda f: f.first)
     return files, np.array([f.first for f in files], np.int64), np.cumsum([0, *[f.n for f in files]])
 
@@ -126,29 +156,86 @@ class SortedMap:
                 place[own[hit]], value[own[hit]] = at[hit] + start, file.values[at[hit]]
         return place, value
 
-    def values_at(self, places: np.ndarray) -> np.ndarray:
-        """Values by place."""
-        files, _, starts = opened(self.names)
-        value, which = np.zeros(len(places), np.int64), np.searchsorted(starts, places, "right") - 1
-        for i in np.unique(which).tolist():
-            own = which == i
-            value[own] = files[i].values[places[own] - starts[i]]
+
+@functools.lru_cache(maxsize=2)
+def opened_parts(names: tuple[tuple[int, str], ...]) -> dict[int, File]:
+    return {part: file for part, name in names if (file := mapped(name))}
+
+
+@dataclass(frozen=True)
+class DealtMap:
+    """A map whose keys were dealt to numbered parts, each with a file of its own and quantised values."""
+
+    names: tuple[tuple[int, str], ...]
+
+    def find(self, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Value of each key (0: none), looked up in its part."""
+        files, value = opened_parts(self.names), np.zeros(len(keys), np.int64)
+        order = np.argsort(parts, kind="stable")
+        numbers, first = np.unique(parts[order], return_index=True)
+        for part, a, b in zip(numbers.tolist(), first.tolist(), [*first[1:].tolist(), len(keys)]):
+            if part in files:
+                own = order[a:b]
+                at = files[part].find(keys[own])
+                hit = at >= 0
+                value[own[hit]] = restored(files[part].values[at[hit]])
         return value
 
 
+def shared_files(spark: SparkSession, path: str) -> list[str]:
+    """Names by which tasks can map the files of a written table."""
+    names = []
+    for file in spark.read.text(path).inputFiles():
+        url = urlsplit(file)
+        if url.scheme == "file":
+            names.append(unquote(url.path))
+        else:
+            spark.sparkContext.addFile(file)
+            names.append(os.path.basename(file))
+    return names
+
+
 def sorted_map(rows: DataFrame, size: int, name: str) -> SortedMap:
     """Build the map of ``key`` (long, not negative, each once) to ``value`` (below 2**32) from ``size`` rows."""
 
     def build(batches):
         parts = [(b["key"].to_numpy(), b["value"].to_numpy()) for b in batches if len(b)]
         if parts:
-            yield pd.DataFrame({"data": [encoded(*map(np.concatenate, zip(*parts)))]})
+            keys, values = map(np.concatenate, zip(*parts))
+            yield pd.DataFrame({"data": [encoded(keys, values.astype("<u4"))]})
 
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, name)
     ranged = rows.select("key", "value").repartitionByRange(max(1, -(-size // KEYS_PER_FILE)), "key").sortWithinPartitions("key")
     # a text file holds a string's bytes as they are
     ranged.mapInPandas(build, "data binary").select(F.col("data").cast("string")).write.text(path)
-    files = [f for f in spark.read.text(path).inputFiles()] if size else []
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return SortedMap(tuple(os.path.basename(f) for f in files))
+    return SortedMap(tuple(shared_files(spark, path)) if size else ())
+
+
+def dealt_map(rows: DataFrame, parts: int, name: str) -> DealtMap:
+    """Build the map of ``key`` to the sum of its ``n``, from rows that name each key's ``part``.
+
+    One exchange brings a part's rows together, and its task writes the finished file.
+    """
+
+    def build(batches):
+        part, held = None, []
+
+        def file() -> pd.DataFrame:
+            keys, values = (np.concatenate(x) for x in zip(*held))
+            return pd.DataFrame({"part": [part], "data": [encoded(keys, quantised(values))]})
+
+        for batch in batches:
+            for number, own in batch.groupby("part"):  # sorted, so a part's rows follow each other
+                if number != part and held:
+                    yield file()
+                    held = []
+                part = number
+                held.append((own["key"].to_numpy(), own["n"].to_numpy()))
+        if held:
+            yield file()
+
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, name)
+    summed = rows.repartition(parts, "part").groupBy("part", "key").agg(F.sum("n").alias("n")).sortWithinPartitions("part", "key")
+    summed.mapInPandas(build, "part int, data binary").select("part", F.col("data").cast("string")).write.partitionBy("part").text(path)
+    names = shared_files(spark, path)
+    return DealtMap(tuple(sorted((int(re.search(r"/part=(\d+)/", name)[1]), name) for name in names)))

@@ -2,13 +2,17 @@
 
 The first level of the trie maps a word's hash to its place and count.  The
 second maps a context's place, times the number of words, plus the word's place,
-to how often they were seen together; a third array of the same kind holds what
-each context leaves to words it was not seen with.  All levels grow with the
-corpus, live in mapped files, and are searched by context.
+to how often they were seen together, so a context's successors lie side by side;
+a third array holds what each context leaves to words it was not seen with.  All
+levels grow with the corpus, live in mapped files, and are searched by context.
+
+Pairs are counted in one exchange: their contexts are dealt to parts, frequent
+contexts to several, and the task that adds up a part writes its finished file.
 
 Every word pair is kept.  Pairs seen once, twice, and more often have discounts
 of their own.  Counts cover all learning documents.  A text's tokens are its words, A-Z lowered, and
-one end; a text begins in the context of an end.  Null texts count as empty.
+one end; a text begins in the context of an end.  Null texts count as empty, repeated rows
+count each time, and a model of no documents gives every token the same chance.
 """
 
 from __future__ import annotations
@@ -18,10 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.eliasfano import SortedMap, sorted_map
+from chainlens.llm.eliasfano import DealtMap, SortedMap, dealt_map, mapped, restored, sorted_map
 from chainlens.llm.tables import id_remainder, read_table, text_bytes
 from chainlens.llm.words import Numbered, slices
 from chainlens.session import written
@@ -30,6 +34,8 @@ from chainlens.session import written
 END = b"\n"
 #: What contexts leave to other words is kept as steps of its logarithm.
 STEPS = 4000.0
+#: Learning tokens for each file of pairs; contexts with more are dealt to several files.
+TOKENS_PER_PART = 1_000_000
 #: Text that is counted at once.
 COUNTED_BYTES = 24 << 20
 
@@ -48,7 +54,7 @@ class Trie:
     """The model: its levels, all learning tokens, the number of different ones, and the discounts of pairs by count (the last for all higher counts)."""
 
     words: SortedMap
-    pairs: SortedMap | None
+    pairs: DealtMap | None
     left: SortedMap | None
     total: int
     size: int
@@ -63,6 +69,16 @@ class Trie:
         before = np.concatenate([places[-1:], places[:-1]])
         return np.where((before >= 0) & (places >= 0), before * self.size + places, -1)
 
+    @property
+    def parts(self) -> int:
+        return -(-self.total // TOKENS_PER_PART) or 1
+
+    def part_of(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The part of each pair, whose context was seen ``times`` times."""
+        context, word = np.divmod(keys, max(1, self.size))
+        mixed = (context + (word % (1 + times // TOKENS_PER_PART)) * 0x9E3779B1) * 0x5851F42D4C957F2D
+        return (mixed >> 33) % self.parts
+
     def token_chances(self, found: Numbered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every different token its count and its chance alone; for every token in turn its chance after the one before."""
         places, counts = self.words.find(keys_of(found.distinct))
@@ -72,8 +88,8 @@ class Trie:
         _, rest = self.left.find(np.maximum(places, 0))
         rest = np.where((places >= 0) & (rest > 0), np.exp(-(rest - 1) / STEPS), 1.0)
         chance = alone[found.codes] * rest[before]
-        distinct, at = np.unique(keys, return_inverse=True)
-        _, seen = self.pairs.find(distinct)
+        distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        seen = self.pairs.find(distinct, self.part_of(distinct, counts[before[first]]))
         seen = seen - np.array(self.discounts)[np.minimum(seen, len(self.discounts) - 1)]
         return counts, alone, chance + seen[at] / np.maximum(counts, 1)[before]
 
@@ -91,48 +107,63 @@ def quantised(chance: Column) -> Column:
     return (F.round(-F.log(chance) * STEPS) + 1).cast("long")
 
 
-def counted(documents: DataFrame, keys) -> DataFrame:
-    """``key`` and ``n``: occurrences of the keys that ``keys(texts)`` gives with their counts."""
+def counted(documents: DataFrame, count, schema: str) -> DataFrame:
+    """What ``count(texts)`` gives for the learning texts, some megabytes at a time."""
 
-    def count(batches):
+    def run(batches):
         for batch in batches:
             for texts in slices([t or b"" for t in batch["text"]], COUNTED_BYTES):
-                found, n = keys(texts)
-                yield pd.DataFrame({"key": found, "n": n})
+                yield pd.DataFrame(count(texts))
+
+    return documents.select(text_bytes().alias("text")).mapInPandas(run, schema)
+
 
-    return documents.select(text_bytes().alias("text")).mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def of_pairs(spark: SparkSession, pairs: DealtMap, look, schema: str) -> DataFrame:
+    """What ``look(keys, counts)`` gives for each file of pairs."""
+
+    def run(batches):
+        for batch in batches:
+            for name in batch["name"]:
+                if file := mapped(name):
+                    yield pd.DataFrame(look(file.keys(), restored(file.values)))
+
+    names = spark.createDataFrame([(name,) for _, name in pairs.names], "name string")
+    return names.repartition(max(1, len(pairs.names))).mapInPandas(run, schema)
 
 
 def fit(documents: DataFrame) -> Trie:
     """Count words, then pairs, and build the levels."""
+    spark = documents.sparkSession
 
-    def word_keys(texts):
+    def word_counts(texts):
         found = tokens(texts)
-        return keys_of(found.distinct), np.bincount(found.codes, minlength=len(found.distinct))
+        return {"key": keys_of(found.distinct), "n": np.bincount(found.codes, minlength=len(found.distinct))}
 
-    words = written(counted(documents, word_keys), "word-counts")
+    words = written(counted(documents, word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     size, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     trie = Trie(sorted_map(words.withColumn("value", F.least("n", F.lit(2**32 - 1))), size, "words"), None, None, total, size)
+    if not size:
+        return Trie(trie.words, DealtMap(()), SortedMap(()), 0, 0)
 
-    def pair_keys(texts):
+    def pair_counts(texts):
         found = tokens(texts)
-        places, _ = trie.words.find(keys_of(found.distinct))
-        return np.unique(trie.pair_keys(places[found.codes]), return_counts=True)
+        places, times = trie.words.find(keys_of(found.distinct))
+        keys, first, n = np.unique(trie.pair_keys(places[found.codes]), return_index=True, return_counts=True)
+        return {"part": trie.part_of(keys, times[found.codes[first - 1]]), "key": keys, "n": n}
 
-    seen, times = Observation(), F.col("n")
-    pairs = counted(documents, pair_keys).observe(seen, *[F.count_if(times == k).alias(f"n{k}") for k in (1, 2, 3, 4)])
-    pairs = written(pairs, "pair-counts")
+    pairs = dealt_map(counted(documents, pair_counts, "part int, key long, n int"), trie.parts, "pairs")
     # discounts of pairs seen once, twice and more often, from how many pairs were seen 1, 2, 3 and 4 times
-    n1, n2, n3, n4 = (max(1, seen.get[f"n{k}"]) for k in (1, 2, 3, 4)) if size else (1, 1, 1, 1)
+    numbers = of_pairs(spark, pairs, lambda keys, n: {f"n{k}": [np.count_nonzero(n == k)] for k in (1, 2, 3, 4)}, "n1 long, n2 long, n3 long, n4 long")
+    n1, n2, n3, n4 = (max(1, n or 0) for n in numbers.agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first())
     share = n1 / (n1 + 2 * n2)
-    once, twice, more = (min(k - 0.05, max(0.1, k - (k + 1) * share * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
-
-    context = F.expr(f"key div {max(1, size)}")
-    taken = F.when(times == 1, once).when(times == 2, twice).otherwise(more)
-    left = written(pairs.groupBy(context.alias("key")).agg((F.sum(taken) / F.sum("n")).alias("rest")), "context-rests")
-    return Trie(
-        trie.words, sorted_map(pairs.withColumn("value", F.least("n", F.lit(2**32 - 1))), pairs.count(), "pairs"),
-        sorted_map(left.select("key", quantised(F.col("rest")).alias("value")), left.count(), "rests"), total, size, (0.0, once, twice, more))
+    discounts = (0.0, *(min(k - 0.05, max(0.1, k - (k + 1) * share * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))))
+
+    def taken(keys, n):
+        contexts, first = np.unique(keys // size, return_index=True)
+        return {"key": contexts, "taken": np.add.reduceat(np.array(discounts)[np.minimum(n, 3)], first), "n": np.add.reduceat(n, first)}
+
+    left = of_pairs(spark, pairs, taken, "key long, taken double, n long").groupBy("key").agg((F.sum("taken") / F.sum("n")).alias("rest"))
+    return Trie(trie.words, pairs, sorted_map(left.select("key", quantised(F.col("rest")).alias("value")), size, "rests"), total, size, discounts)
 
 
 def scores(trie: Trie, text: Column) -> Column:

@@ -24,6 +24,7 @@ def test_file_finds_every_key(top):
 
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(eliasfano, "KEYS_PER_FILE", 40)
+    monkeypatch.setattr(ngrams, "TOKENS_PER_PART", 90)  # the end of a text is a context of several parts
     random.seed(3)
     words = [f"w{i}" for i in range(150)]
     texts = []
@@ -42,8 +43,22 @@ def test_scores(spark, monkeypatch):
     assert trie.total == sum(c.values()) and trie.size == len(c)
     found = docs.select("text", ngrams.scores(trie, ngrams.text_bytes()).alias("s")).select("text", "s.*").collect()
     assert len(found) == len(rows)
+    pairs = Counter(p for i, t, _ in rows if i % 3 for p in zip(["\n", *split[t]], split[t]))
+    seen = [max(1, sum(n == k for n in pairs.values())) for k in (1, 2, 3, 4)]
+    share = seen[0] / (seen[0] + 2 * seen[1])
+    discount = [min(k - 0.05, max(0.1, k - (k + 1) * share * b / a)) for k, a, b in zip((1, 2, 3), seen, seen[1:])]
+    taken = Counter()
+    for (before, _), n in pairs.items():
+        taken[before] += discount[min(n, 3) - 1]
+
+    def chance(before, w):
+        alone = (c[w] + 0.5) / (trie.total + 0.5 * (trie.size + 1))
+        n = pairs[before, w]
+        return (n - discount[min(n, 3) - 1] if n else 0) / max(1, c[before]) + (taken[before] / c[before] if c[before] else 1) * alone
+
     for r in found:
         own = split[r["text"]]
+        assert r["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(["\n", *own], own)), rel=1e-3)
         base = sum(math.log10((c[w] + 0.5) / (trie.total + 0.5 * (trie.size + 1))) for w in own)
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(c[w] > 0 for w in own))
         assert r["base_score"] == pytest.approx(base, rel=1e-12)
