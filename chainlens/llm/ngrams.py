@@ -17,7 +17,7 @@ count each time, and a model of no documents gives every token the same chance.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -59,6 +59,7 @@ class Trie:
     total: int
     size: int
     discounts: tuple[float, ...] = (0.0,)
+    tokens_per_part: int = TOKENS_PER_PART
 
     def chances(self, counts: np.ndarray) -> np.ndarray:
         """Chance of a token by its count alone; one more token stands for all unknown ones."""
@@ -71,12 +72,12 @@ class Trie:
 
     @property
     def parts(self) -> int:
-        return -(-self.total // TOKENS_PER_PART) or 1
+        return -(-self.total // self.tokens_per_part) or 1
 
     def part_of(self, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
         """The part of each pair, whose context was seen ``times`` times."""
         context, word = np.divmod(keys, max(1, self.size))
-        mixed = (context + (word % (1 + times // TOKENS_PER_PART)) * 0x9E3779B1) * 0x5851F42D4C957F2D
+        mixed = (context + (word % (1 + times // self.tokens_per_part)) * 0x9E3779B1) * 0x5851F42D4C957F2D
         return (mixed >> 33) % self.parts
 
     def token_chances(self, found: Numbered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +142,7 @@ def fit(documents: DataFrame) -> Trie:
 
     words = written(counted(documents, word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     size, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    trie = Trie(sorted_map(words.withColumn("value", F.least("n", F.lit(2**32 - 1))), size, "words"), None, None, total, size)
+    trie = Trie(sorted_map(words.withColumn("value", F.least("n", F.lit(2**32 - 1))), size, "words"), None, None, total, size, tokens_per_part=TOKENS_PER_PART)
     if not size:
         return Trie(trie.words, DealtMap(()), SortedMap(()), 0, 0)
 
@@ -163,7 +164,8 @@ def fit(documents: DataFrame) -> Trie:
         return {"key": contexts, "taken": np.add.reduceat(np.array(discounts)[np.minimum(n, 3)], first), "n": np.add.reduceat(n, first)}
 
     left = of_pairs(spark, pairs, taken, "key long, taken double, n long").groupBy("key").agg((F.sum("taken") / F.sum("n")).alias("rest"))
-    return Trie(trie.words, pairs, sorted_map(left.select("key", quantised(F.col("rest")).alias("value")), size, "rests"), total, size, discounts)
+    rests = sorted_map(left.select("key", quantised(F.col("rest")).alias("value")), size, "rests")
+    return replace(trie, pairs=pairs, left=rests, discounts=discounts)
 
 
 def scores(trie: Trie, text: Column) -> Column:
