@@ -8,7 +8,8 @@ compose associatively, so one running maximum over the reset positions gives
 each character the start of its run, and a few shifted comparisons then place
 the spaces and contractions.  Each piece is merged by rank once and cached.
 
-Null texts count as empty, and an empty text has no tokens.
+Null texts count as empty, and an empty text has no tokens.  Repeated rows are
+encoded each time, and a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ import functools
 import hashlib
 import heapq
 import os
-import unicodedata
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,11 +32,11 @@ from pyspark.sql import types as T
 from chainlens.llm.tables import read_table
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-#: Code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: What the split pattern calls letters, numbers and white space.
+CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 
 #: Pieces kept by a task's cache before it starts afresh; bounds a worker's memory.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 250_000
 #: Documents whose tokens are handed on at once.
 ROWS_AT_ONCE = 256
 #: Characters handled at once, so that arrays stay small for very long texts.
@@ -45,10 +47,17 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 @functools.cache
 def code_point_classes() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-    table[WHITE_SPACE] = SPACE
+    """The class of every code point, in the Unicode version of the tiktoken library.
+
+    The library keeps what its pattern matches, so a pattern of one class, given
+    all code points, returns those of the class.
+    """
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    single = {bytes([b]): b for b in range(256)}
+    table = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in CLASSES.items():
+        matched = bytes(tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={}).encode_ordinary(every))
+        table[np.frombuffer(matched.decode().encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -192,9 +201,11 @@ def encode_rows(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``docs`` with ``n_tokens``, ``ids`` and ``offsets`` (code points at which pieces begin) instead of ``text``.
 
     Results leave the task a few hundred documents at a time, because they take
-    several times the room of the texts.
+    several times the room of the texts.  Columns of ``docs`` with the new names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, about a megabyte
+    docs = docs.drop("n_tokens", "ids", "offsets")
     kept = [f for f in docs.schema.fields if f.name != "text"]
     new = [T.StructField("n_tokens", T.IntegerType()), T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("offsets", T.ArrayType(T.IntegerType()))]
 

@@ -44,6 +44,12 @@ def test_random_texts(both, monkeypatch):
         same(both, f"a{chr(c)}b {chr(c)}1")
 
 
+def test_every_code_point_is_cut_as_the_library_does(both):
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(points), 50_000):
+        same(both, "".join(f"a{chr(c)}1" for c in points[at : at + 50_000]))
+
+
 def test_rows(spark):
     rows = [(1, "hello there"), (1, "hello there"), (2, None), (3, ""), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -55,7 +61,7 @@ def test_rows(spark):
 def test_ids_and_offsets_come_with_their_rows(spark, both, monkeypatch):
     rows = [(i, "x y's  z" * (i % 4)) for i in range(600)] + [(None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = bpe.encode_rows(docs, bpe.vocabulary_bytes())
+    found = bpe.encode_rows(docs.withColumn("ids", docs.doc_id), bpe.vocabulary_bytes())
     assert found.columns == ["doc_id", "n_tokens", "ids", "offsets"]
     for r in found.collect():
         text = "" if r["doc_id"] is None else rows[r["doc_id"]][1]
