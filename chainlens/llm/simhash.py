@@ -277,12 +277,16 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, distance
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without near duplicates: from each group, the one with the smallest id, once."""
-    own = fingerprints(text_bytes(), shingle)
-    prints = written(documents.select("doc_id", own.alias("print")), "fingerprints")
-    kept = fingerprint_groups(prints, distance).where(F.col("print") == F.col("kept")).select(F.col("print").alias("_print"), F.col("first").alias("_first"))
-    same = (F.col("_own") == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_first"))
-    return documents.withColumn("_own", own).join(kept, same).dropDuplicates(["_own"]).select(documents.columns)
+    """The documents without near duplicates: from each group, the one with the smallest id, once.
+
+    Fingerprints are computed once and stored with the texts.  Texts then move a
+    single time, by fingerprint and id, so a large group of copies is spread out.
+    """
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    own = written(documents.withColumns({"_print": fingerprints(text_bytes(), shingle), "_id": id_text}), "fingerprints")
+    groups = fingerprint_groups(own.select("doc_id", F.col("_print").alias("print")), distance).where(F.col("print") == F.col("kept"))
+    kept = groups.select(F.col("print").alias("_print"), F.coalesce(F.col("first").cast("string"), F.lit("")).alias("_id"))
+    return own.join(kept, ["_print", "_id"]).dropDuplicates(["_print", "_id"]).select(documents.columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
