@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,6)"
-
 
 def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
@@ -46,11 +44,6 @@ def pct(num, den, places: int = 2) -> Column:
     return ratio(num, den, places, times=100)
 
 
-def round_half_up(value, places: int) -> Column:
-    """Round a decimal or integer half away from zero and return a double."""
-    return F.round(_col(value).cast(_WIDE), places).cast("double")
-
-
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (nulls count as false), as a long.
 

@@ -29,7 +29,7 @@ RFM_BANDS = 5
 def distributor_rfm(star: Star, bands: int = RFM_BANDS) -> DataFrame:
     """Recency, frequency and monetary value per distributor with 1-5 scores (ties share a score)."""
     rows = star.dispatch.dropDuplicates(["dispatch_id"])
-    last = rows.select(F.max("dispatch_date")).scalar()
+    last = star.dispatch.select(F.max("dispatch_date")).scalar()  # copies don't change it
     per = rows.groupBy("distributor_id").agg(
         F.max("dispatch_date").alias("_last"),
         F.countDistinct("dispatch_id").alias("frequency"),
@@ -125,7 +125,7 @@ def distributor_churn_risk(
 ) -> DataFrame:
     """Distributors who bought in the year before the recent window but not within it."""
     rows = star.dispatch.dropDuplicates(["dispatch_id"])
-    last = rows.select(F.max("dispatch_date")).scalar()
+    last = star.dispatch.select(F.max("dispatch_date")).scalar()  # copies don't change it
     d = F.col("dispatch_date")
     prior = (d > F.date_sub(last, lookback_days)) & (d <= F.date_sub(last, recent_days))
     recent = (d > F.date_sub(last, recent_days)) & (d <= last)

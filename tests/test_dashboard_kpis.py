@@ -58,3 +58,58 @@ def test_orders_and_freight(star):
     assert picked(per_product, per_product.columns[-1]) == [(95.0,)]
     freight = logistics.freight_by_region(star).collect()
     assert len(freight) == 1 and freight[0]["region"] == "North" and D(90) in tuple(freight[0]) and 3.0 in tuple(freight[0])
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_latest_stock_and_utilisation(star):
+    assert rows(inventory.latest_stock(star)) == [
+        (1, "D1", "X", "North", 1, "Cola", "B", 50, 20, "no", APRIL), (2, "D2", "Y", "South", 2, "Lime", "B", 4, 9, "yes ", APRIL),
+    ]
+    assert rows(inventory.depot_utilisation(star)) == [(1, "D1", 200, 50, 25.0), (2, "D2", 0, 4, None)]
+
+
+def test_suppliers_with_and_without_orders(star):
+    assert rows(suppliers.supplier_scorecard(star)) == [
+        (1, "S1", "CO2", D("4.0"), 5, 6.5, 2, 40, 38, 95.0), (2, "S2", "CO2", D("3.0"), 7, None, 0, None, None, None),
+    ]
+    on_time = suppliers.supplier_on_time(star)
+    assert picked(on_time, "supplier_name", "total_orders", "delivered", "delayed", "pending", "on_time_pct") == [("S1", 2, 1, 1, 0, 50.0)]
+
+
+def test_distributors_and_regions(star):
+    assert rows(sales.distributor_performance(star)) == [(1, "North", "A", "GT", "X", "S", 2, 12, D(120), 10.0)]
+    assert rows(sales.region_dispatch(star)) == [("North", 12, D(120), 1, 2), ("South", 4, D(20), 1, 1)]
+
+
+def _sale(i, product, revenue, depot=1, month=3, cases=1):
+    return (i, depot, product, 1, "GT", MARCH, 2025, month, cases, D(10), D(revenue), T0)
+
+
+def _order(i, depot, month, qty):
+    return (i, 1, 1, depot, MARCH, MARCH, None, 2025, month, qty, None, D(1), None, "Pending", T0)
+
+
+def test_monthly_orders_are_multiplied_by_their_dispatches(spark):
+    orders = [
+        _order(1, 1, 3, 10), _order(1, 1, 3, 10), _order(2, 1, 3, 5),  # three rows of two orders meet two dispatches
+        _order(3, 2, 3, 7), _order(4, None, 3, 1), _order(5, 1, 4, 9),  # no dispatch from this depot in this month
+    ]
+    sold = [_sale(1, 1, 50, cases=4), _sale(2, 1, 30, cases=-1), _sale(3, 1, 99, depot=3), _sale(4, 1, 99, month=5)]
+    star = Star.of(spark, fact_orders=spark.createDataFrame(orders, SCHEMAS["fact_orders"]), fact_sales_dispatch=spark.createDataFrame(sold, SCHEMAS["fact_sales_dispatch"]))
+    assert rows(executive.monthly_orders_vs_dispatch(star)) == [(2025, 3, 4, 2 * 25 + 8, 3 * 3, D(3 * 80)), (2025, 4, 1, 9, None, None)]
+
+
+def test_abc_limits_are_inclusive_and_ties_share_a_class(spark, star):
+    def classes(revenues):
+        sold = spark.createDataFrame([_sale(i, i, r) for i, r in enumerate(revenues)], SCHEMAS["fact_sales_dispatch"])
+        products = spark.createDataFrame([(i, f"P{i}", None, "Soda", 500, D(20), MARCH) for i in range(len(revenues))], SCHEMAS["dim_products"])
+        return rows(inventory.abc_classification(Star.of(spark, fact_sales_dispatch=sold, dim_products=products)))
+
+    assert classes([20, 70, 10]) == [
+        (0, "P0", None, D(20), 20.0, 90.0, "B — Medium Value"), (1, "P1", None, D(70), 70.0, 70.0, "A — High Value"),
+        (2, "P2", None, D(10), 10.0, 100.0, "C — Low Value"),
+    ]
+    assert [r[4:] for r in classes([50, 25, 25])] == [(50.0, 50.0, "A — High Value"), (25.0, 100.0, "C — Low Value"), (25.0, 100.0, "C — Low Value")]
