@@ -12,6 +12,7 @@ A text is rejected if a figure leaves the band of its language or, where the
 language has none, of its main script.  Two plain rules come first: texts of
 under 10 words, and texts in which over a fifth of the words lie in repeated
 5-word passages, fail.  Null texts count as empty, so they fail as too short.
+Repeated rows are judged each for itself, and a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT, PASSAGE = 10, 20, 5
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
 SYMBOLS = b"#*$%&|<>"
 SPACES, CONTINUATIONS = b" \t\n\x0b\x0c\r", bytes(range(0x80, 0xC0))
-#: The figures of texts of fewer tokens say little; they pass.
-LEAST_TOKENS = 100
+#: The figures of texts of fewer tokens vary by chance, so their bands widen with the root of what is lacking.
+STEADY_TOKENS = 100
 #: Words whose tokens a Python worker remembers.
 CACHED_WORDS = 200_000
 
@@ -157,8 +158,11 @@ def within_band(language: Column, bands: dict[str, Band] = BANDS) -> Column:
     table = F.create_map(*[x for name, band in bands.items() for x in (F.lit(name), F.array(*map(F.lit, map(float, band))))])
     band = F.coalesce(table[F.coalesce(language, F.lit(""))], table[F.col("script")])
     fewest, most = F.least("chars_per_token", "chars_per_piece"), F.greatest("chars_per_token", "chars_per_piece")
-    fits = (fewest >= band[0]) & (most <= band[1]) & (F.col("byte_fallback") <= band[2]) & (F.col("token_entropy") >= band[3])
-    return (F.col("n_pieces") < LEAST_TOKENS) | fits
+    slack = F.greatest(F.lit(0.0), F.sqrt(STEADY_TOKENS / F.greatest("n_pieces", F.lit(1))) - 1) / 2
+    return (
+        (fewest >= band[0] * (1 - slack)) & (most <= band[1] * (1 + slack))
+        & (F.col("byte_fallback") <= band[2] + slack / 2) & (F.col("token_entropy") >= band[3] * (1 - slack))
+    )
 
 
 def judged(documents: DataFrame, folder: str | None = None) -> DataFrame:
