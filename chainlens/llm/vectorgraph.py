@@ -1,23 +1,26 @@
 """Near-duplicate vectors by a pruned neighbour graph.
 
 Only vectors with the same label (and length) are compared.  Equal vectors are
-one node.  A hashed sample of nodes serves as pivots, and every node joins the
-shards of its nearest pivots, so shards overlap.  Each shard builds a graph in
-which robust pruning keeps few, well-spread neighbours, and the lists that a
-node got in its shards are joined.  Search walks greedily from the shard's
-medoid to the query and then widens as long as neighbours stay within range.
-Every link is verified in double precision, counts if any shard finds it, and
-counts once.
-
-A shard of more than ``BLOCK`` nodes may hold a dense group, whose lists of links
-would grow with its square.  It is cut into blocks that are compared pair by
-pair, without a graph, and tasks return counts and one link per node to the root
+one node.  A hashed sample of nodes, thinned where they lie close together, serves
+as pivots, and every node joins the shards of its nearest pivots, so shards
+overlap.  A shard of more than ``BLOCK`` nodes is dealt to pivots of its own.  Each
+shard builds a graph in which robust pruning keeps few, well-spread neighbours,
+and the lists that a node got in its shards are joined.  Search walks greedily
+from the shard's medoid to the query and then widens as long as neighbours stay
+within range.  Every link is verified in double precision, counts if any shard
+finds it, and counts once.
+
+A shard stays large only if its nodes lie around one pivot.  The lists of links in
+such a dense group would grow with its square, so it is cut into blocks that are
+compared pair by pair, and tasks return counts and one link per node to the root
 of its group.
 
-A recall audit compares sampled nodes with all others until enough of them have
-links.  If the search finds too small a share of an average node's links, it is
-repeated with more overlap, and in the end all pairs of a label are compared.  A
-table with few links is compared whole by the audit, whose links are then used.
+Recall is measured with probes: made-up vectors just within range of sampled
+nodes, which go through shards, graph and search like all others and leave no
+trace in the result.  Comparing them with all nodes gives their true links, which
+takes work in proportion to the table, also where it has no near duplicates.  If
+the search finds too small a share of an average probe's links, it is repeated
+with more overlap; only if that fails too, all pairs of a label are compared.
 
 A vector that is null, zero, or holds a null or a value that is not finite, or
 whose label is null, links with nothing.  Copies of a vector link to each other.
@@ -28,7 +31,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -37,14 +40,19 @@ from chainlens.llm.tables import read_table
 from chainlens.session import written
 
 COSINE = 0.98
-#: One node in so many is a pivot, but no more than ``MOST_PIVOTS`` in all; they are sent to every task.
-NODES_PER_PIVOT, MOST_PIVOTS = 400, 16_384
+#: Mean nodes of a shard, and the most pivots of all, which are sent to every task; larger shards are then split by about ``SPLIT`` pivots.
+SHARD, MOST_PIVOTS, SPLIT = 500, 16_384, 64
+#: Pivots are further apart than this cosine.
+APART = 0.9
 #: Nodes of one graph, and rows of queries that search it at once.
 BLOCK = 1500
 #: Neighbours kept by pruning, its slack, the nearest nodes it chooses from, and the width of the greedy search.
 DEGREE, SLACK, POOL, BEAM = 16, 1.2, 64, 12
-#: Nodes with links that are checked by brute force, the share of a node's links to be found, and the overlaps tried in turn.
+#: Probes that are checked by brute force, the share of a probe's links to be found, and the overlaps tried in turn.
 AUDITED, RECALL, OVERLAPS = 256, 0.97, (3, 6, 12)
+#: Probes have the number of their node plus this, and a cosine of ``PROBED`` to it.
+PROBE, PROBED = 1 << 62, 0.984
+NO_SHARD = np.iinfo(np.int64).min
 
 
 def pruned(near: np.ndarray, sims: np.ndarray, degree: int) -> np.ndarray:
@@ -149,6 +157,12 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def real(ours: np.ndarray, theirs: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links (a, b) without probes, which join no groups."""
+    good = (ours[a] < PROBE) & (theirs[b] < PROBE)
+    return a[good], b[good]
+
+
 def nodes_of(vectors: DataFrame) -> DataFrame:
     """Different comparable vectors: ``node``, ``grp`` (label and length), ``vec``, ``copies``, and the smallest id."""
     usable = F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0) & F.forall(
@@ -157,28 +171,93 @@ def nodes_of(vectors: DataFrame) -> DataFrame:
     return written(rows.withColumn("grp", F.xxhash64("label", F.size("vec"))).withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
+def apart(centres: np.ndarray) -> np.ndarray:
+    """Places of unit vectors that are no closer than ``APART`` to one kept before them."""
+    kept = np.zeros(0, np.int64)
+    for at in range(0, len(centres), 512):
+        own = np.arange(at, min(at + 512, len(centres)))
+        own = own[~(centres[own] @ centres[kept].T > APART).any(1)]
+        close = centres[own] @ centres[own].T > APART
+        good = np.zeros(len(own), bool)
+        for i in range(len(own)):
+            good[i] = not close[i, :i][good[:i]].any()
+        kept = np.concatenate([kept, own[good]])
+    return kept
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray, many: int) -> list[np.ndarray]:
+    """The places of the ``many`` centres nearest to each vector; only the nearest if it is near enough for a link."""
+    sims = vectors @ centres.T
+    order = np.argsort(-sims, 1, kind="stable")[:, :many]
+    return [row[:1] if linked else row for row, linked in zip(order, sims.max(1) >= COSINE)]
+
+
+def in_rows(lists: pd.Series) -> np.ndarray:
+    """Lists of shards as rows of one width, filled up with ``NO_SHARD``."""
+    found = np.full((len(lists), lists.str.len().max()), NO_SHARD)
+    for row, own in zip(found, lists):
+        row[: len(own)] = own
+    return found
+
+
+def sampled(nodes: DataFrame, share: Column | float, seed: int) -> DataFrame:
+    """A hashed ``share`` of the nodes, the same in each run."""
+    return nodes.where(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 30)) < share * F.lit(1 << 30))
+
+
 def sharded(nodes: DataFrame, total: int, overlap: int) -> DataFrame:
     """Nodes once for each of their shards, with the list of all their shards and the number of blocks in each."""
-    share = min(1 / NODES_PER_PIVOT, MOST_PIVOTS / max(1, total))
-    chosen = nodes.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen = sampled(nodes.where(F.col("node") < PROBE), min(overlap / SHARD, MOST_PIVOTS / max(1, total)), 3)
     pivots: dict[int, list] = {}
     for r in chosen.select("grp", "node", "vec").orderBy("node").collect():  # about MOST_PIVOTS rows at most
         pivots.setdefault(r["grp"], []).append((r["node"], r["vec"]))
-    tables = {g: (np.array([p[0] for p in ps]), unit(pd.Series([np.array(p[1]) for p in ps]))) for g, ps in pivots.items()}
+    tables = {}
+    for grp, found in pivots.items():
+        centres = unit(pd.Series([np.array(p[1]) for p in found]))
+        kept = apart(centres)
+        tables[grp] = np.array([p[0] for p in found])[kept], centres[kept]
     sent = nodes.sparkSession.sparkContext.broadcast(tables)
 
     def assign(batches):
         for batch in batches:
-            batch["shards"] = [[min(g, ~g)] for g in batch["grp"].tolist()]  # without pivots, a group is one shard; pivots are not negative
-            for grp, own in batch.groupby("grp"):
+            shards = [[min(g, ~g)] for g in batch["grp"].tolist()]  # without pivots, a group is one shard; pivots are not negative
+            for grp, places in batch.groupby("grp").indices.items():
                 if grp in sent.value:
                     ids, centres = sent.value[grp]
-                    near = np.argsort(-(unit(own["vec"]) @ centres.T), 1, kind="stable")[:, :overlap]
-                    batch.loc[own.index, "shards"] = pd.Series(list(np.sort(ids[near], 1)), index=own.index, dtype=object)
-            yield batch[["grp", "node", "vec", "copies", "shards"]]
-
-    placed = nodes.mapInPandas(assign, "grp long, node long, vec array<float>, copies long, shards array<long>")
-    return written(in_blocks(written(placed.withColumn("shard", F.explode("shards")), "shards")), "sharded")
+                    for place, near in zip(places, nearest(unit(batch["vec"].iloc[places]), centres, overlap)):
+                        shards[place] = ids[near].tolist()
+            yield batch[["grp", "node", "vec", "copies"]].assign(shard=shards)
+
+    placed = nodes.mapInPandas(assign, "grp long, node long, vec array<float>, copies long, shard array<long>")
+    placed = written(placed.withColumn("shard", F.explode("shard")).withColumn("dense", F.lit(False)), "shards")
+    many = 2
+    while (sized := in_blocks(placed)).where("blocks > 1 AND NOT dense").limit(1).count():
+        placed, many = written(split(sized, many), "shards"), 1  # later splits only part shards, so their nodes don't multiply
+    shards = placed.groupBy("node").agg(F.array_sort(F.collect_list("shard")).alias("shards"))
+    return written(in_blocks(placed.join(shards, "node")).drop("dense"), "sharded")
+
+
+def split(placed: DataFrame, many: int) -> DataFrame:
+    """Deal nodes of shards of several blocks to their ``many`` nearest pivots of that shard; ``dense`` marks shards with only one."""
+    done, large = placed.where("blocks = 1 OR dense"), placed.where("blocks > 1 AND NOT dense")
+    rows = large.withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("pivot", F.lit(False))
+    chosen = sampled(large.where(F.col("node") < PROBE), F.lit(SPLIT / BLOCK) / (F.col("blocks") - 0.5), 7)
+    chosen = chosen.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("pivot", F.lit(True))
+
+    def deal(part: pd.DataFrame) -> pd.DataFrame:
+        own, pivots = part[~part["pivot"]], part[part["pivot"]].sort_values("node")
+        centres = unit(pivots["vec"]) if len(pivots) else np.zeros((0, 1))
+        kept = apart(centres)
+        own = own[["grp", "node", "vec", "copies", "shard"]].assign(dense=len(kept) < 2)
+        if len(kept) < 2 or not len(own):
+            return own
+        near = nearest(unit(own["vec"]), centres[kept], min(many, len(kept) // 2))
+        names = (pivots["node"].to_numpy()[kept] * 0x5851F42D4C957F2D + own["shard"].iat[0] * 31) & (PROBE - 1)
+        return own.loc[own.index.repeat([len(x) for x in near])].assign(shard=names[np.concatenate(near)])
+
+    dealt = rows.unionByName(chosen).groupBy("grp", "shard", "part").applyInPandas(
+        deal, "grp long, node long, vec array<float>, copies long, shard long, dense boolean")
+    return done.select(dealt.columns).unionByName(dealt)
 
 
 def in_blocks(placed: DataFrame) -> DataFrame:
@@ -217,7 +296,7 @@ def walked_links(placed: DataFrame, around: DataFrame, large: np.ndarray) -> Dat
         at = np.minimum(np.searchsorted(ids, ends), n - 1)
         lists = np.full((n, max(1, counts.max())), -1)
         lists[np.repeat(np.arange(n), counts), np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)] = np.where(ids[at] == ends, at, -1)
-        vectors, shards = unit(rows["vec"]), np.stack(rows["shards"].to_numpy())
+        vectors, shards = unit(rows["vec"]), in_rows(rows["shards"])
         single = vectors.astype(np.float32)
         q, v = search(single, lists, single, COSINE - 1e-4)
         good = np.zeros(len(q), bool)
@@ -227,8 +306,8 @@ def walked_links(placed: DataFrame, around: DataFrame, large: np.ndarray) -> Dat
         q, v = q[good], v[good]
         q, v = np.divmod(np.unique(np.concatenate([q * n + v, v * n + q])), n)  # a link found from one end holds for both
         some, first = np.unique(q, return_index=True)
-        near, copies = (np.split(x[v], first[1:]) if len(q) else [] for x in (ids, rows["copies"].to_numpy()))
-        return pd.DataFrame({"node": ids[some], "near": near, "copies": copies, "root": ids[roots(n, q, v)][some]})
+        near, copies = (pd.Series(np.split(x[v], first[1:]) if len(q) else [], dtype=object) for x in (ids, rows["copies"].to_numpy()))
+        return pd.DataFrame({"node": ids[some], "near": near, "copies": copies, "root": ids[roots(n, *real(ids, ids, q, v))][some]})
 
     return placed.join(around, "node").groupBy("grp", "shard").applyInPandas(links, "node long, near array<long>, copies array<long>, root long")
 
@@ -252,14 +331,15 @@ def compared_links(placed: DataFrame, asked: DataFrame, large: np.ndarray) -> Da
             return pd.DataFrame({"node": [], "links": [], "root": []}, dtype="int64")
         ids, asked_ids = own["node"].to_numpy(), wanted["node"].to_numpy()
         q, v = np.nonzero((unit(wanted["vec"]) @ unit(own["vec"]).T >= COSINE) & (asked_ids[:, None] != ids))
-        ours, theirs, shard = np.stack(wanted["shards"].to_numpy()), np.stack(own["shards"].to_numpy()), int(rows["shard"].iat[0])
+        ours, theirs, shard = in_rows(wanted["shards"]), in_rows(own["shards"]), int(rows["shard"].iat[0])
         good = np.zeros(len(q), bool)
         for s in range(0, len(q), 50_000):
             a, b = q[s : s + 50_000], v[s : s + 50_000]
             good[s : s + 50_000] = ours[a, shared_shards(ours[a], theirs[b], large).argmax(1)] == shard
         q, v = q[good], v[good]
         nodes = np.unique(np.concatenate([ids, asked_ids]))
-        root = nodes[roots(len(nodes), np.searchsorted(nodes, asked_ids[q]), np.searchsorted(nodes, ids[v]))]
+        a, b = real(asked_ids, ids, q, v)
+        root = nodes[roots(len(nodes), np.searchsorted(nodes, asked_ids[a]), np.searchsorted(nodes, ids[b]))]
         total = np.zeros(len(nodes), np.int64)
         np.add.at(total, np.searchsorted(nodes, asked_ids[q]), own["copies"].to_numpy()[v])
         some = (total > 0) | (root != nodes)
@@ -284,44 +364,51 @@ def found_links(placed: DataFrame) -> DataFrame:
     return once.unionByName(walked.select("node", F.lit(0).cast("long").alias("links"), "root")).unionByName(compared_links(dense, dense, large))
 
 
-def all_pairs(nodes: DataFrame, share: float = 1.0) -> DataFrame:
-    """Links as in ``compared_links`` of a hashed ``share`` of the nodes, each compared with all others of its group."""
-    whole = nodes.withColumn("shard", F.lit(-1).cast("long")).withColumn("shards", F.array("shard"))
-    picked = whole.where(F.pmod(F.xxhash64("node", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return written(compared_links(in_blocks(whole), in_blocks(picked), np.array([-1])), "compared-links")
+def all_pairs(nodes: DataFrame, asked: DataFrame) -> DataFrame:
+    """Links as in ``compared_links`` of the nodes ``asked``, each compared with all ``nodes`` of its group."""
+    sides = [in_blocks(x.withColumn("shard", F.lit(-1).cast("long")).withColumn("shards", F.array("shard"))) for x in (nodes, asked)]
+    return written(compared_links(*sides, np.array([-1])), "compared-links")
 
 
 def per_node(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("links").alias("links")).where("links > 0")
 
 
-def audited(nodes: DataFrame, total: int) -> tuple[DataFrame, bool]:
-    """True links of ``AUDITED`` nodes that have some or more, or else of all nodes; and whether it is all."""
-    share = min(1.0, AUDITED / max(1, total))
-    while True:
-        true = all_pairs(nodes, share)
-        if share == 1 or per_node(true).count() >= AUDITED:
-            return true, share == 1
-        share = min(1.0, 16 * share)
+def probes(nodes: DataFrame, total: int) -> DataFrame:
+    """Made-up nodes without copies, each at a cosine of ``PROBED`` to one of about ``AUDITED`` sampled nodes."""
+
+    def moved(batches):
+        for batch in batches:
+            if len(batch):
+                found = []
+                for node, vec in zip(batch["node"], batch["vec"]):
+                    own = unit(pd.Series([vec]))[0]
+                    side = np.random.default_rng(node).normal(size=len(own))
+                    side -= (side @ own) * own
+                    found.append(PROBED * own + (1 - PROBED**2) ** 0.5 * side / max(np.linalg.norm(side), 1e-9))
+                yield batch.assign(node=batch["node"] + PROBE, vec=found, copies=0)
+
+    picked = sampled(nodes.where(F.size("vec") > 1), min(1.0, AUDITED / max(1, total)), 5)
+    return written(picked.select("grp", "node", "vec", "copies").mapInPandas(moved, "grp long, node long, vec array<float>, copies long"), "probes")
 
 
 def recall(true: DataFrame, links: DataFrame) -> float:
-    """Mean share of the ``true`` links of a node that ``links`` has."""
-    both = per_node(true).withColumnRenamed("links", "true").join(per_node(links), "node", "left")
-    return both.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true"))).first()[0]
+    """Mean share of the ``true`` links of a probe that ``links`` has; 1 without probes."""
+    both = per_node(true.where(F.col("node") >= PROBE)).withColumnRenamed("links", "true").join(per_node(links), "node", "left")
+    found = both.agg(F.avg(F.coalesce("links", F.lit(0)) / F.col("true"))).first()[0]
+    return 1.0 if found is None else found
 
 
 def links_of(nodes: DataFrame) -> DataFrame:
     """``node``, ``links`` and ``root``, in one or more rows per node."""
-    total = nodes.count()
-    true, whole = audited(nodes, total)
-    if whole:
-        return true
+    total, nodes = nodes.count(), nodes.select("grp", "node", "vec", "copies")
+    asked = probes(nodes, total)
+    true = all_pairs(nodes, asked)
     for overlap in OVERLAPS:
-        links = written(found_links(sharded(nodes, total, overlap)), "vector-links")
+        links = written(found_links(sharded(nodes.unionByName(asked), total, overlap)), "vector-links")
         if recall(true, links) >= RECALL:
-            return links
-    return all_pairs(nodes)
+            return links.where(F.col("node") < PROBE)
+    return all_pairs(nodes, nodes)
 
 
 def near_duplicates(vectors: DataFrame) -> DataFrame:

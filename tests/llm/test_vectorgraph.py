@@ -27,10 +27,10 @@ def by_pairs(rows):
     return sorted(found)
 
 
-@pytest.mark.parametrize("audited", [vectorgraph.AUDITED, 20])  # the whole table, and a sample
-def test_equals_all_pairs(spark, monkeypatch, audited):
-    monkeypatch.setattr(vectorgraph, "AUDITED", audited)
-    monkeypatch.setattr(vectorgraph, "NODES_PER_PIVOT", 60)
+@pytest.mark.parametrize("pivots", [vectorgraph.MOST_PIVOTS, 4])  # with few pivots, shards are split again
+def test_equals_all_pairs(spark, monkeypatch, pivots):
+    monkeypatch.setattr(vectorgraph, "MOST_PIVOTS", pivots)
+    monkeypatch.setattr(vectorgraph, "SHARD", 60)
     monkeypatch.setattr(vectorgraph, "BLOCK", 80)  # so that the dense group is cut
     r = np.random.default_rng(4)
     vectors = [r.normal(size=16) for _ in range(500)]
@@ -52,16 +52,18 @@ def test_no_rows(spark):
 
 
 def test_link_missed_in_one_shard_counts_from_another(spark, monkeypatch):
-    monkeypatch.setattr(vectorgraph, "NODES_PER_PIVOT", 20)
+    monkeypatch.setattr(vectorgraph, "SHARD", 60)
     r = np.random.default_rng(8)
     vectors = [r.normal(size=16) for _ in range(150)]
     vectors += [v + r.normal(size=16) * 0.02 for v in vectors]
     nodes = vectorgraph.nodes_of(spark.createDataFrame([(i, [float(x) for x in v], 1, "x") for i, v in enumerate(vectors)], SCHEMA))
     placed = vectorgraph.sharded(nodes, 300, 3)
+    several = placed.where("size(shards) > 1").select("node").distinct().count()  # a node that is linked to its pivot needs one only
+    assert several >= 200
     # the search of every node's first shard finds nothing
     later = placed.where("shard <> shards[0]")
     found = {x["node"]: x["n"] for x in vectorgraph.found_links(later).groupBy("node").agg({"links": "sum"}).toDF("node", "n").collect()}
-    assert len(found) >= 290 and set(found.values()) == {1}
+    assert several - 10 <= len(found) <= several and set(found.values()) == {1}
 
 
 def test_compares_all_pairs_if_the_search_misses_small_groups(spark, monkeypatch):
@@ -74,3 +76,17 @@ def test_compares_all_pairs_if_the_search_misses_small_groups(spark, monkeypatch
     monkeypatch.setattr(vectorgraph, "found_links", lambda placed: vectorgraph.per_node(search(placed)).where("links > 5").selectExpr("node", "links", "node AS root"))
     found = vectorgraph.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(tuple(x) for x in found) == by_pairs(rows)
+
+
+def test_search_needs_no_links_to_be_judged(spark, monkeypatch):
+    """A table without near duplicates never falls back to all pairs, and the search finds nearly all links of planted ones."""
+    compared = []
+    whole = vectorgraph.all_pairs
+    monkeypatch.setattr(vectorgraph, "all_pairs", lambda nodes, asked: compared.append(asked.count()) or whole(nodes, asked))
+    r = np.random.default_rng(3)
+    vectors = r.normal(size=(4000, 32))
+    planted = vectors[:100] + r.normal(size=(100, 32)) * 0.1
+    for rows, links in ((vectors, 0), (np.concatenate([vectors, planted]), 200)):
+        table = spark.createDataFrame([(i, v, 1, "x") for i, v in enumerate(rows.tolist())], SCHEMA)
+        assert 0.95 * links <= vectorgraph.near_duplicates(table).groupBy().sum("n_links").first()[0] <= links
+    assert len(compared) == 2 and max(compared) < 400
