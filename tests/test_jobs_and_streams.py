@@ -96,6 +96,16 @@ def test_current_orders_keep_newest_whatever_the_batches(spark, scratch):
     assert got == {1: "Delayed", 2: "Delivered"}
 
 
+def test_tables_stored_as_folders_are_replayed_whole(spark, scratch):
+    stock = [(7, 5, dt.date(2025, 2, d), 0, 0, s, 1, " yes", dt.datetime(2025, 2, s, tzinfo=UTC)) for d in (2, 9) for s in (3, 4)]
+    tables = {"fact_inventory": stock, "fact_sales_dispatch": [_dispatch_row(i, 1, 5, "50.00", 4) for i in (1, 2)]}
+    for table, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[table]).repartition(2).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    snapshots = loads.current_inventory_snapshots(spark, scratch).collect()
+    assert sorted((r.date_id.day, r.closing_stock, r.reorder_flag) for r in snapshots) == [(2, 4, "YES"), (9, 4, "YES")]
+    assert [(r.dispatches, r.cases) for r in streams.daily_revenue_stream(spark, scratch).collect()] == [(2, 10)]
+
+
 def test_distributor_history_closes_previous_row(spark):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     first = spark.createDataFrame([(1, "A", " gt", "X", "S", t0), (1, "A", " gt", "X", "S", t0)], SCHEMAS["dim_distributors"])
