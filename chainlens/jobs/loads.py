@@ -123,7 +123,7 @@ def merge_current(
         .start()
     )
     query.awaitTermination()
-    return read_current(spark, output)
+    return read_current(spark, output, SCHEMAS[table])
 
 
 def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,6 +106,16 @@ def test_tables_stored_as_folders_are_replayed_whole(spark, scratch):
     assert [(r.dispatches, r.cases) for r in streams.daily_revenue_stream(spark, scratch).collect()] == [(2, 10)]
 
 
+def test_current_orders_of_stored_folders_with_and_without_rows(spark, scratch):
+    orders = [_order(1, "Pending", 1), _order(1, " delayed", 9), _order(2, "PENDING ", 2)]
+    for name, rows in {"some": orders, "none": []}.items():
+        frame = spark.createDataFrame(rows, SCHEMAS["fact_orders"])
+        frame.repartition(2).write.parquet(os.path.join(scratch, name, "fact_orders.parquet"))
+    some, none = (loads.current_orders_upsert(spark, os.path.join(scratch, name)) for name in ("some", "none"))
+    assert sorted((r.order_id, r.order_status) for r in some.collect()) == [(1, "Delayed"), (2, "Pending")]
+    assert none.schema == some.schema and none.count() == 0
+
+
 def test_distributor_history_closes_previous_row(spark):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     first = spark.createDataFrame([(1, "A", " gt", "X", "S", t0), (1, "A", " gt", "X", "S", t0)], SCHEMAS["dim_distributors"])
