@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.text import CHANNELS, DELIVERY_STATUSES, ORDER_STATUSES, REORDER_FLAGS, canonical, folded
 from chainlens.session import join_path, scratch_path
 from chainlens.sources.star import DIMENSIONS, FACT_KEYS, SCHEMAS, TABLES, read_csv_table, read_table
-from chainlens.streaming.sinks import append_batch, read_appended, read_current, stored_rows, upsert_batch
+from chainlens.streaming.sinks import append_batch, committed_versions, read_appended, read_current, upsert_batch
 from chainlens.streaming.streams import arrivals
 
 # Folder, beside the clean tables, of the rows that a load sets aside.
@@ -152,6 +152,27 @@ HISTORY_COLUMNS = [column.split()[0] for column in HISTORY_SCHEMA.split(", ")]
 CHANGES_SCHEMA = "batch_month date, versions long, new_distributors long, closed_versions long, channel_changes long, city_changes long"
 
 
+# Updates per part of a new history, which is merged part by part.
+VERSIONS_PER_PART = 100_000
+
+
+def _undated(updates: DataFrame) -> DataFrame:
+    """Update rows as versions of a history whose validity is still open."""
+    return updates.select(
+        "distributor_id", F.col("updated_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"), "distributor_name", canonical("channel", CHANNELS).alias("channel"), "city", "state",
+    )
+
+
+def _dated(versions: DataFrame, *dealt_by: str) -> DataFrame:
+    """Versions, each once, valid until the distributor's next one; ``dealt_by`` names columns that the distributor decides."""
+    keys = [*dealt_by, "distributor_id"]
+    by_time = Window.partitionBy(*keys).orderBy("valid_from")
+    # rows equal in (distributor_id, updated_at) are copies of one version
+    dated = versions.dropDuplicates([*keys, "valid_from"]).withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return dated.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS, *dealt_by)
+
+
 def distributor_history(updates: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Merge distributor update rows into a validity-dated history.
 
@@ -160,27 +181,17 @@ def distributor_history(updates: DataFrame, history: DataFrame | None = None) ->
     validity of the affected distributors' versions, which closes the previous
     current row.  The window is per distributor over its few versions.
     """
-    new = updates.select(
-        "distributor_id", F.col("updated_at").alias("valid_from"), "distributor_name",
-        canonical("channel", CHANNELS).alias("channel"), "city", "state",
-    )
-    if history is not None:
-        new = history.select(new.columns).unionByName(new)
-    # rows equal in (distributor_id, updated_at) are copies of one version
-    versions = new.dropDuplicates(["distributor_id", "valid_from"])
-    by_time = Window.partitionBy("distributor_id").orderBy("valid_from")
-    dated = versions.withColumn("valid_to", F.lead("valid_from").over(by_time))
-    return dated.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
+    new = _undated(updates)
+    return _dated(new if history is None else history.select(new.columns).unionByName(new))
 
 
 def merge_distributor_history(spark: SparkSession, updates: DataFrame, history_path: str, version: int) -> DataFrame:
     """Merge updates into the history table stored at ``history_path`` as a new committed version.
 
-    Only the distributors with updates are read and dated anew; a version that is
-    already committed is not merged again.
+    Only the parts that hold distributors with updates are read and dated anew; a
+    version that is already committed is not merged again.
     """
-    known = stored_rows(updates, version, history_path, ["distributor_id"], HISTORY_SCHEMA)
-    upsert_batch(distributor_history(updates, known), version, history_path, ["distributor_id"])
+    upsert_batch(_undated(updates), version, history_path, ["distributor_id"], merge=_dated)
     return read_current(spark, history_path, HISTORY_SCHEMA)
 
 
@@ -190,38 +201,45 @@ def distributor_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_distributor_history(spark, updates, scratch_path(spark, "distributor-history"), 0)
 
 
-def history_changes(updates: DataFrame, known: DataFrame) -> DataFrame:
-    """One row: what ``updates`` change in a history of which ``known`` holds the distributors concerned."""
-    new = distributor_history(updates).select("distributor_id", "valid_from", "channel", "city", F.lit(True).alias("_new"))
-    versions = new.unionByName(known.select("distributor_id", "valid_from", "channel", "city", F.lit(False).alias("_new")))
+def history_changes(history: DataFrame) -> DataFrame:
+    """Per month, what the updates of that month changed in the history."""
     before = F.lag(F.struct(folded("channel").alias("channel"), "city")).over(Window.partitionBy("distributor_id").orderBy("valid_from"))
-    merged = versions.withColumn("_b", before).where("_new")
     follows = F.col("_b").isNotNull()
 
     def number(condition, name: str):
-        return F.coalesce(F.sum(condition.cast("long")), F.lit(0)).alias(name)
+        return F.sum(condition.cast("long")).alias(name)
 
-    return merged.agg(
+    return history.withColumn("_b", before).groupBy(_month("valid_from").alias("batch_month")).agg(
         F.count(F.lit(1)).alias("versions"), number(~follows, "new_distributors"), number(follows, "closed_versions"),
         number(follows & ~folded("channel").eqNullSafe(F.col("_b.channel")), "channel_changes"),
         number(follows & ~F.col("city").eqNullSafe(F.col("_b.city")), "city_changes"),
     )
 
 
+def _month(moment: str):
+    return F.trunc(F.to_date(moment), "month")
+
+
 def merge_distributor_months(spark: SparkSession, updates: DataFrame, output: str) -> DataFrame:
     """Merge updates month by month (UTC) into ``<output>/history``; return the log of what each merge changed.
 
     A month's number is its version, so merging a month again changes neither the
-    history nor the log.  Months must be merged in the order of time.
+    history nor the log.  Months must be merged in the order of time, so a month's
+    changes can be told from the history later, and are logged after the last merge.
     """
     history, log = join_path(output, "history"), join_path(output, "log")
-    monthly = updates.distinct().withColumn("_month", F.trunc(F.to_date("updated_at"), "month"))
-    for (month,) in sorted(monthly.select("_month").distinct().collect()):
-        version = month.year * 12 + month.month - 1
-        batch = monthly.where(F.col("_month") == F.lit(month)).drop("_month")
-        known = stored_rows(batch, version, history, ["distributor_id"], HISTORY_SCHEMA)
-        append_batch(history_changes(batch, known).select(F.lit(month).alias("batch_month"), "*"), version, log)
-        merge_distributor_history(spark, batch, history, version)
+    monthly = updates.withColumn("_month", _month("updated_at")).persist(StorageLevel.DISK_ONLY)  # read for every month
+    counts = {month.year * 12 + month.month - 1: (month, n) for month, n in monthly.groupBy("_month").count().collect()}
+    parts = sum(n for _, n in counts.values()) // VERSIONS_PER_PART + 1
+    merged = max(committed_versions(spark, history), default=-1)
+    for version in sorted(v for v in counts if v > merged):
+        batch = monthly.where(F.col("_month") == F.lit(counts[version][0]))
+        upsert_batch(_undated(batch), version, history, ["distributor_id"], merge=_dated, parts=parts)
+    monthly.unpersist()
+    merged, logged = (max(committed_versions(spark, path), default=-1) for path in (history, log))
+    if merged > logged:
+        changes = history_changes(read_current(spark, history, HISTORY_SCHEMA))
+        append_batch(changes.where(F.year("batch_month") * 12 + F.month("batch_month") - 1 > logged), merged, log)
     so_far = Window.orderBy("batch_month")  # one row per month
     merges = read_appended(spark, log, schema=CHANGES_SCHEMA)
     return merges.select(*[c.split()[0] for c in CHANGES_SCHEMA.split(", ")], F.sum("new_distributors").over(so_far).alias("current_distributors"))

@@ -261,6 +261,20 @@ def test_monthly_merges_log_their_changes_once(spark, scratch):
         assert history.count() == 5 and history.where("is_current").count() == 3
 
 
+def test_a_month_more_is_merged_in_few_jobs(spark, scratch):
+    def jobs(months):
+        rows = [(i, "N", "GT", "X", "S", dt.datetime(2025, month, 3)) for i in range(40) for month in range(1, months + 1)]
+        updates, out = spark.createDataFrame(rows, SCHEMAS["dim_distributors"]), os.path.join(scratch, f"master{months}")
+        spark.sparkContext.setJobGroup(out, "monthly merges")
+        loads.merge_distributor_months(spark, updates, out)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        history = read_current(spark, os.path.join(out, "history"))
+        assert (history.count(), history.where("is_current").count()) == (40 * months, 40)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(out))
+
+    assert jobs(5) - jobs(2) <= 3 * 8
+
+
 def test_receipts_are_matched_with_orders_and_snapshots(spark, scratch):
     from chainlens.jobs.receipts import match_receipts
     from chainlens.sources.star import Star
