@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.text import CHANNELS, canonical, is_code
 from chainlens.functions.versions import current_orders, latest_by
+from chainlens.session import written
 from chainlens.sources.star import Star, kpi
 
 # Orders placed from this date are scored; earlier closed orders train the model.
@@ -136,19 +137,38 @@ def demand_forecast_next_month(star: Star, weights: tuple[float, float, float] =
 
 # Number of purchasing segments.
 SEGMENTS = 4
+# Dispatches that one task compares, so that its memory does not grow with the table.
+ROWS_PER_TASK = 500_000
+
+
+def purchases(star: Star) -> DataFrame:
+    """Per distributor: cases, dispatches, distinct products and active days, revenue; copies of a dispatch count once.
+
+    Each dispatch is listed under its product and under its day.  Rows are dealt by
+    these pairs, into more parts for a larger table, and only counts and sums of
+    pairs are then brought together per distributor.
+    """
+    rows = star.dispatch.where(F.col("distributor_id").isNotNull())
+    parts = max(star.spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+    once = rows.repartition(parts, "dispatch_id").dropDuplicates(["dispatch_id"])
+    listed = once.select("distributor_id", F.inline(F.array(
+        F.struct("product_id", F.lit(None).cast("date").alias("day"), F.col("dispatch_id").isNotNull().cast("long").alias("n"),
+                 F.col("dispatched_cases").alias("cases"), F.col("total_revenue").alias("revenue")),
+        F.struct(F.lit(None).cast("long").alias("product_id"), F.col("dispatch_date").alias("day"), F.lit(0).cast("long").alias("n"),
+                 F.lit(None).cast("long").alias("cases"), F.lit(None).cast("decimal(18,2)").alias("revenue")),
+    )))
+    pair = ["distributor_id", "product_id", "day"]
+    pairs = listed.repartition(parts, *pair).groupBy(*pair).agg(*[F.sum(c).alias(c) for c in ("n", "cases", "revenue")])
+    return pairs.groupBy("distributor_id").agg(
+        F.sum("cases").alias("cases"), F.sum("n").alias("dispatches"), F.count("product_id").alias("products"),
+        F.count("day").alias("active_days"), F.sum("revenue").alias("revenue"),
+    )
 
 
 @kpi
 def distributor_segments(star: Star, k: int = SEGMENTS, seed: int = 7) -> DataFrame:
     """Cluster distributors by volume, frequency, product mix and channel (k-means on scaled features)."""
-    rows = star.dispatch.where(F.col("distributor_id").isNotNull()).dropDuplicates(["dispatch_id"])
-    per = rows.groupBy("distributor_id").agg(
-        F.sum("dispatched_cases").alias("cases"),
-        F.countDistinct("dispatch_id").alias("dispatches"),
-        F.countDistinct("product_id").alias("products"),
-        F.countDistinct("dispatch_date").alias("active_days"),
-        F.sum("total_revenue").alias("revenue"),
-    )
+    per = purchases(star)
     current = latest_by(star.distributors, ["distributor_id"], ["updated_at"]).select(
         "distributor_id", canonical("channel", CHANNELS).alias("channel")
     )
@@ -167,6 +187,7 @@ def distributor_segments(star: Star, k: int = SEGMENTS, seed: int = 7) -> DataFr
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
     ])
+    feats = written(feats, "distributor-features")  # every stage of the pipeline reads them
     model = pipeline.fit(feats)
     return model.transform(feats).select(
         "distributor_id", F.col("segment").cast("int").alias("segment"), "channel", "cases", "dispatches",

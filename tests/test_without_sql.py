@@ -1,9 +1,12 @@
 """Queries whose result SQL cannot state exactly: checked against brute force, bounds or held-out accuracy."""
 
+import datetime as dt
 import math
 import os
+import re
 import unicodedata
 from collections import defaultdict
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.text import is_code
 from chainlens.functions.versions import current_orders
 from chainlens.plans import customers, logistics, models, quality, suppliers
-from chainlens.sources.star import Star
+from chainlens.sources.star import SCHEMAS, Star
 
 
 def _pdf(spark, root, table):
@@ -221,6 +224,18 @@ def test_segments_cover_every_distributor_with_sales(spark, data_root):
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(models.SEGMENTS))
 
 
+def test_purchases_are_dealt_into_more_parts_as_they_grow(spark, monkeypatch, capsys):
+    # distributor 1 buys a product twice on a day, and another on the next; each dispatch was sent four times
+    sold = [(1, 5, 1), (2, 5, 1), (3, 6, 2)]
+    rows = [(i, 7, p, 1, "GT", dt.date(2025, 3, d), 2025, 3, 4, Decimal("2.00"), Decimal("8.00"), dt.datetime(2025, 3, d)) for i, p, d in sold * 4]
+    star = Star.of(spark, fact_sales_dispatch=spark.createDataFrame(rows, SCHEMAS["fact_sales_dispatch"]))
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 1)
+    per = models.purchases(star)
+    assert [tuple(r) for r in per.collect()] == [(1, 12, 3, 2, 2, Decimal("24.00"))]
+    per.explain()
+    assert len(re.findall(r"hashpartitioning\(.*, 13\), REPARTITION_BY_NUM", capsys.readouterr().out)) >= 2
+
+
 def test_components_raise_rather_than_stop_early(spark):
     from chainlens.operators.graph import ComponentsDidNotConverge, bipartite_components
 
