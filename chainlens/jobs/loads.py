@@ -14,10 +14,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.text import CHANNELS, DELIVERY_STATUSES, ORDER_STATUSES, REORDER_FLAGS, canonical, folded
@@ -29,6 +27,8 @@ from chainlens.streaming.streams import arrivals
 # Folder, beside the clean tables, of the rows that a load sets aside.
 QUARANTINE = "quarantine"
 
+SUMMARY_SCHEMA = "table_name string, rows_read long, exact_repeats long, rows_quarantined long, rows_loaded long"
+
 # Coded text columns and their canonical spellings, per table.
 CODED = {
     "fact_orders": {"order_status": ORDER_STATUSES},
@@ -57,11 +57,11 @@ def normalise(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def _tag_bad_keys(df: DataFrame, table: str, dims: dict[str, DataFrame]) -> DataFrame:
-    """Add ``failed_key``: the first key column that is null or unknown, else null."""
+def _tag_bad_keys(df: DataFrame, table: str, ids: dict[str, DataFrame]) -> DataFrame:
+    """Add ``failed_key``: the first key column that is null or not among the dimension's ``ids``, else null."""
     failed = F.lit(None).cast("string")
     for i, (key, dim) in enumerate(FACT_KEYS[table]):
-        known = dims[dim].select(F.col(DIMENSION_KEYS[dim]).alias(key)).distinct().withColumn(f"_k{i}", F.lit(True))
+        known = ids[dim].select(F.col(DIMENSION_KEYS[dim]).alias(key), F.lit(True).alias(f"_k{i}"))
         df = df.join(known, key, "left")
     for i, (key, _) in enumerate(reversed(FACT_KEYS[table])):
         j = len(FACT_KEYS[table]) - 1 - i
@@ -74,34 +74,29 @@ def load_star(spark: SparkSession, tables_dir: str, output: str, format: str = "
     if format not in ("parquet", "csv"):
         raise ValueError(f"format is parquet or csv, not {format}")
     raw = {t: read_csv_table(spark, tables_dir, t) if format == "csv" else read_table(spark, tables_dir, t, validate=True) for t in TABLES}
+    # several facts are checked against the same dimension
+    ids = {dim: raw[dim].select(key).distinct().persist(StorageLevel.DISK_ONLY) for dim, key in DIMENSION_KEYS.items() if dim in raw}
     summaries = []
     for table in TABLES:
-        distinct = raw[table].distinct()
+        distinct = raw[table].groupBy(*raw[table].columns).agg(F.count(F.lit(1)).alias("_copies"))
         if table in DIMENSIONS:
             tagged = distinct.withColumn("failed_key", F.lit(None).cast("string"))
         else:
-            tagged = _tag_bad_keys(distinct, table, raw)
+            tagged = _tag_bad_keys(distinct, table, ids)
         out = normalise(tagged, table).persist(StorageLevel.DISK_ONLY)  # joined once, written to two folders
         clean, bad = join_path(output, table), join_path(output, QUARANTINE, table)
-        out.where("failed_key IS NULL").select(raw[table].columns).write.mode("overwrite").parquet(clean)
+        counts = Observation()  # taken while the clean rows are written
+        counted = out.observe(
+            counts, F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("distinct"), F.count("failed_key").alias("quarantined")
+        )
+        counted.where("failed_key IS NULL").select(raw[table].columns).write.mode("overwrite").parquet(clean)
         out.where("failed_key IS NOT NULL").select(*raw[table].columns, "failed_key").write.mode("overwrite").parquet(bad)
         out.unpersist()
-        written = spark.read.parquet(clean).select(F.lit(0).alias("_raw"), F.lit(1).alias("_kept"), F.lit(0).alias("_bad")).unionByName(
-            spark.read.parquet(bad).select(F.lit(0).alias("_raw"), F.lit(1).alias("_kept"), F.lit(1).alias("_bad"))
-        )
-        read_rows = raw[table].select(F.lit(1).alias("_raw"), F.lit(0).alias("_kept"), F.lit(0).alias("_bad"))
-        counts = read_rows.unionByName(written).agg(
-            F.coalesce(F.sum("_raw"), F.lit(0)).cast("long").alias("rows_read"),
-            F.coalesce(F.sum("_kept"), F.lit(0)).cast("long").alias("_distinct"),
-            F.coalesce(F.sum("_bad"), F.lit(0)).cast("long").alias("rows_quarantined"),
-        )
-        summaries.append(counts.select(
-            F.lit(table).alias("table_name"), "rows_read",
-            (F.col("rows_read") - F.col("_distinct")).alias("exact_repeats"),
-            F.coalesce("rows_quarantined", F.lit(0)).alias("rows_quarantined"),
-            (F.col("_distinct") - F.coalesce("rows_quarantined", F.lit(0))).alias("rows_loaded"),
-        ))
-    return reduce(lambda a, b: a.unionByName(b), summaries)
+        read, distinct, quarantined = (counts.get[name] or 0 for name in ("read", "distinct", "quarantined"))
+        summaries.append((table, read, read - distinct, quarantined, distinct - quarantined))
+    for frame in ids.values():
+        frame.unpersist()
+    return spark.createDataFrame(summaries, SUMMARY_SCHEMA)
 
 
 def load_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

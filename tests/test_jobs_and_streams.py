@@ -162,6 +162,19 @@ def test_load_rerun_replaces_output(spark, data_root, scratch):
     assert first["fact_orders"].rows_quarantined > 0
 
 
+def test_load_counts_rows_as_it_writes_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "TABLES", ["dim_depots", "fact_shipments"])
+    depots = [(7, "D", "X", "S", "R", 1, None)]
+    ships = [(i, depot, None, None, " delayed", None, None, None, None, None, None) for i, depot in ((1, 7), (1, 7), (1, 7), (2, None), (3, 8), (3, 8))]
+    for name, rows in {"some": (depots, ships), "none": ([], [])}.items():
+        for table, stored in zip(loads.TABLES, rows):
+            spark.createDataFrame(stored, SCHEMAS[table]).write.parquet(os.path.join(scratch, name, f"{table}.parquet"))
+    some, none = (loads.load_star(spark, os.path.join(scratch, name), os.path.join(scratch, f"{name}-out")) for name in ("some", "none"))
+    assert [tuple(r) for r in some.collect()] == [("dim_depots", 1, 0, 0, 1), ("fact_shipments", 6, 3, 2, 1)]
+    assert [tuple(r) for r in none.collect()] == [("dim_depots", 0, 0, 0, 0), ("fact_shipments", 0, 0, 0, 0)]
+    assert not some.inputFiles()  # no table is read again for the summary
+
+
 def test_load_from_csv_equals_load_from_parquet(spark, data_root, scratch, monkeypatch):
     tables = ["dim_depots", "fact_shipments"]
     monkeypatch.setattr(loads, "TABLES", tables)
