@@ -61,6 +61,20 @@ def test_dispatch_ingest_appends_each_row_once(spark, scratch):
     assert sorted(r.dispatch_id for r in read_appended(spark, out).collect()) == [1, 2]
 
 
+def test_first_batch_is_read_once_and_later_ones_are_compared(spark, scratch):
+    from chainlens.streaming.sinks import append_new
+
+    schema, day = "id long, load_ts timestamp", dt.datetime(2025, 3, 1)
+    batches = [[(1, day), (1, day), (None, day), (5, None)], [(1, day), (2, day), (None, day), (5, None)]]
+    first, second = (spark.createDataFrame(rows, schema) for rows in batches)
+    spark.sparkContext.setJobGroup(scratch, "first batch")
+    stored = append_new(first, 0, scratch, "id")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) <= 2  # one shuffle and the write
+    assert sorted(str(r.id) for r in stored.collect()) == ["1", "5", "None"]
+    assert sorted(str(r.id) for r in append_new(second, 1, scratch, "id").collect()) == ["2", "None"]  # ids that are null equal none
+
+
 def test_rows_of_a_late_file_are_kept_once(spark, scratch):
     jobs = {"ingest": streams.ingest_dispatch, "daily": streams.daily_revenue_job}
     for name, job in jobs.items():
