refresh_dashboard_tables: share totals of dispatches between KPIs

Symptom: nine KPIs of a publishing run each read the dispatches, the largest table, up to three times, and the report read the index of runs anew for every table.
Evidence: one refresh of 389,000 fact rows read 8.41 million rows, with 41.1 CPU seconds in its tasks and 18.7 MB shuffled.
Fix: three totals of dispatches are computed once a run, kept on disk and read by the KPIs; the index is read once for each run compared, and tables are compared one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2063 -> 2321 s, shuffle 5.23 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 6.38 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 8320 -> 6032 s, shuffle 34.54 -> 28.60 GB, spill 0.00 -> 0.00 GB, read 49.15 -> 37.86 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 806 -> 537 MB; with hot keys, at 1 GB of input CPU 1951 -> 2210 s, shuffle 4.71 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 6.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -16,9 +16,11 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.totals import SHARED, dispatch_totals
 from chainlens.plans import executive, inventory, logistics, sales, suppliers
 from chainlens.session import join_path, scratch_path
 from chainlens.sources.star import Star
@@ -50,6 +52,7 @@ PAGES = {
 }
 
 INDEX, INDEX_SCHEMA = "runs", "kpi_name string, page string, version long"
+CHANGES_SCHEMA = "kpi_name string, page string, rows_before long, rows_after long, rows_removed long, rows_added long"
 #: KPIs computed at once; most are too small to keep a cluster busy alone.
 AT_ONCE = 4
 
@@ -63,9 +66,11 @@ def published_versions(spark: SparkSession, output: str, run: int | None = None)
     return {r.kpi_name: (r.page, r.version) for r in spark.read.schema(INDEX_SCHEMA).parquet(path).collect()}  # one row per KPI
 
 
-def read_published(spark: SparkSession, output: str, kpi_name: str, run: int | None = None) -> DataFrame:
-    """A published KPI table, as of a finished run (the last one by default)."""
-    _, version = published_versions(spark, output, run)[kpi_name]
+def read_published(
+    spark: SparkSession, output: str, kpi_name: str, run: int | None = None, index: dict[str, tuple[str, int]] | None = None,
+) -> DataFrame:
+    """A published KPI table, as of a finished run (the last one by default), whose ``index`` may be given."""
+    _, version = (index or published_versions(spark, output, run))[kpi_name]
     return spark.read.parquet(version_path(join_path(output, kpi_name), version))
 
 
@@ -96,8 +101,14 @@ def publish(
         return version_path(base, run)
 
     kpis = [(fn, page) for page in chosen for fn in PAGES[page]]
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        paths = list(pool.map(write, [fn for fn, _ in kpis]))
+    # computed when a KPI first reads them
+    star.totals = [(grain, dispatch_totals(star, grain, sums).persist(StorageLevel.DISK_ONLY)) for grain, sums in SHARED]
+    try:
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            paths = list(pool.map(write, [fn for fn, _ in kpis]))
+    finally:
+        for _, totals in star.totals:
+            totals.unpersist()
     index = published_versions(spark, output) | {fn.__name__: (page, run) for fn, page in kpis}
     rows = spark.createDataFrame([(name, page, version) for name, (page, version) in index.items()], INDEX_SCHEMA)
     rows.coalesce(1).write.mode("overwrite").parquet(version_path(join_path(output, INDEX), run))
@@ -128,13 +139,19 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_report(spark: SparkSession, output: str, before: int, after: int) -> DataFrame:
-    """What changed in each published table between two finished runs."""
-    index = published_versions(spark, output, after)
-    reports = []
-    for name, (page, _) in index.items():
-        changes = row_changes(read_published(spark, output, name, before), read_published(spark, output, name, after))
-        reports.append(changes.select(F.lit(name).alias("kpi_name"), F.lit(page).alias("page"), "*"))
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    """What changed in each published table between two finished runs.
+
+    Every table is compared by a query of its own: Spark plans a query over all of
+    them anew after each of its many stages, which costs the driver time and memory.
+    """
+    old, new = (published_versions(spark, output, run) for run in (before, after))
+
+    def changes(name: str) -> tuple:
+        return tuple(row_changes(*(read_published(spark, output, name, index=index) for index in (old, new))).first())
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        rows = [(name, page, *counts) for (name, (page, _)), counts in zip(new.items(), pool.map(changes, new))]
+    return spark.createDataFrame(rows, CHANGES_SCHEMA)
 
 
 def publish_dashboard_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.measures import day_start_micros, pct, ratio, ts_micros
 from chainlens.functions.text import CHANNELS, canonical
+from chainlens.functions.totals import dispatch_totals
 from chainlens.functions.versions import latest_by
 from chainlens.sources.star import Star, kpi
 
@@ -33,10 +34,11 @@ CHANNEL_SQL = (
 @kpi
 def channel_revenue(star: Star) -> DataFrame:
     """Dispatches, cases, revenue and revenue share per channel recorded on the dispatch."""
-    per = star.dispatch.groupBy(sale_channel().alias("channel")).agg(
-        F.count(F.lit(1)).alias("total_dispatches"),
-        F.sum("dispatched_cases").alias("total_cases"),
-        F.sum("total_revenue").alias("total_revenue"),
+    per_spelling = dispatch_totals(star, ["channel"], ["dispatches", "cases", "revenue"])
+    per = per_spelling.groupBy(sale_channel().alias("channel")).agg(
+        F.sum("dispatches").alias("total_dispatches"),
+        F.sum("cases").alias("total_cases"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
     )
     return per.withColumn("revenue_share_pct", pct("total_revenue", F.sum("total_revenue").over(Window.partitionBy())))
 
@@ -57,15 +59,12 @@ def current_distributors(distributors: DataFrame) -> DataFrame:
 @kpi
 def distributor_performance(star: Star) -> DataFrame:
     """Per distributor and depot region: dispatches, cases, revenue and mean unit price."""
-    per_pair = star.dispatch.groupBy("distributor_id", "depot_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("dispatched_cases").alias("_c"), F.sum("total_revenue").alias("_r"),
-        F.sum("unit_price").alias("_p"), F.count("unit_price").alias("_pn"),
-    )
+    per_pair = dispatch_totals(star, ["depot_id", "distributor_id"], ["dispatches", "cases", "revenue", "prices", "priced"])
     per_region = per_pair.join(star.depots.select("depot_id", "region"), "depot_id").groupBy(
         "distributor_id", "region"
     ).agg(
-        F.sum("_n").cast("long").alias("total_orders"), F.sum("_c").cast("long").alias("total_cases"),
-        F.sum("_r").cast("decimal(28,2)").alias("total_revenue"), F.sum("_p").alias("_p"), F.sum("_pn").alias("_pn"),
+        F.sum("dispatches").cast("long").alias("total_orders"), F.sum("cases").cast("long").alias("total_cases"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"), F.sum("prices").alias("_p"), F.sum("priced").alias("_pn"),
     )
     dist = current_distributors(star.distributors).select("distributor_id", "distributor_name", "channel", "city", "state")
     return per_region.join(dist, "distributor_id").select(
@@ -84,13 +83,12 @@ def _distinct_per_region(dispatch: DataFrame, regions: DataFrame, col: str, name
 def region_dispatch(star: Star) -> DataFrame:
     """Per depot region: cases, revenue, distinct distributors and distinct products sold."""
     regions = star.depots.select("depot_id", "region")
-    sums = star.dispatch.groupBy("depot_id").agg(
-        F.sum("dispatched_cases").alias("_c"), F.sum("total_revenue").alias("_r")
-    ).join(regions, "depot_id").groupBy("region").agg(
-        F.sum("_c").cast("long").alias("total_cases"), F.sum("_r").cast("decimal(28,2)").alias("total_revenue")
+    sums = dispatch_totals(star, ["depot_id"], ["cases", "revenue"]).join(regions, "depot_id").groupBy("region").agg(
+        F.sum("cases").cast("long").alias("total_cases"), F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")
     )
-    dists = _distinct_per_region(star.dispatch, regions, "distributor_id", "distributors")
-    skus = _distinct_per_region(star.dispatch, regions, "product_id", "skus_sold")
+    per_distributor, per_product = (dispatch_totals(star, ["depot_id", key], ["cases"]) for key in ("distributor_id", "product_id"))
+    dists = _distinct_per_region(per_distributor, regions, "distributor_id", "distributors")
+    skus = _distinct_per_region(per_product, regions, "product_id", "skus_sold")
     out = sums.join(dists, sums["region"].eqNullSafe(dists["_distributors_region"]), "left").join(
         skus, sums["region"].eqNullSafe(skus["_skus_sold_region"]), "left"
     )
@@ -103,7 +101,7 @@ def region_dispatch(star: Star) -> DataFrame:
 @kpi
 def mom_revenue_growth(star: Star) -> DataFrame:
     """Monthly revenue with the previous listed month's revenue and percentage growth."""
-    monthly = star.dispatch.groupBy("year", "month").agg(F.sum("total_revenue").alias("revenue"))
+    monthly = dispatch_totals(star, ["year", "month"], ["revenue"])
     # one row per month: the ordered window is tiny
     prev = F.lag("revenue").over(Window.orderBy("year", "month"))
     out = monthly.withColumn("prev_month_revenue", prev)
@@ -124,11 +122,9 @@ FROM m
 @kpi
 def depot_revenue(star: Star) -> DataFrame:
     """Revenue and cases for every known depot with sales."""
-    per = star.dispatch.groupBy("depot_id").agg(
-        F.sum("total_revenue").alias("total_revenue"), F.sum("dispatched_cases").alias("total_cases")
-    )
+    per = dispatch_totals(star, ["depot_id"], ["revenue", "cases"])
     return per.join(star.depots.select("depot_id", "depot_name", "city", "region"), "depot_id").select(
-        "depot_id", "depot_name", "city", "region", "total_revenue", "total_cases"
+        "depot_id", "depot_name", "city", "region", F.col("revenue").alias("total_revenue"), F.col("cases").alias("total_cases")
     )
 
 

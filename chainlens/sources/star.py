@@ -150,6 +150,8 @@ class Star:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._bounded: dict[str, bool] = {}
+        #: Sums of dispatches kept for several KPIs, each with the columns it is grouped by (see ``functions.totals``).
+        self.totals: list[tuple[list[str], DataFrame]] = []
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Star":

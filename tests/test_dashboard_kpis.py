@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from chainlens.functions.totals import SHARED, dispatch_totals
 from chainlens.plans import executive, inventory, logistics, sales, suppliers
 from chainlens.sources.star import SCHEMAS, Star
 
@@ -92,6 +93,24 @@ def _order(i, depot, month, qty):
     return (i, 1, 1, depot, MARCH, MARCH, None, 2025, month, qty, None, D(1), None, "Pending", T0)
 
 
+def test_kpis_are_the_same_from_kept_totals(spark, star):
+    odd = [
+        _sale(1, 1, 50), _sale(1, 1, 50), _sale(2, 2, -30, depot=2, cases=-1), _sale(3, None, 5, depot=None, month=None),
+        (4, 1, 2, None, " gt", MARCH, 2025, 4, None, None, None, T0), (5, 2, 2, 1, None, APRIL, 2025, 4, 3, D("1.10"), D("3.30"), None),
+    ]
+    for sold in (odd, []):
+        tables = {name: star.table(name) for name in ("dim_products", "dim_depots", "dim_distributors", "fact_orders")}
+        plain, keeping = (Star.of(spark, fact_sales_dispatch=spark.createDataFrame(sold, SCHEMAS["fact_sales_dispatch"]), **tables) for _ in range(2))
+        keeping.totals = [(grain, dispatch_totals(keeping, grain, sums)) for grain, sums in SHARED]
+        for kpi in (
+            executive.revenue_totals, executive.monthly_orders_vs_dispatch, executive.region_performance, executive.top_skus,
+            inventory.abc_classification, sales.channel_revenue, sales.distributor_performance, sales.region_dispatch,
+            sales.mom_revenue_growth, sales.depot_revenue,
+        ):
+            assert kpi(keeping).dtypes == kpi(plain).dtypes
+            assert rows(kpi(keeping)) == rows(kpi(plain)), kpi.__name__
+
+
 def test_monthly_orders_are_multiplied_by_their_dispatches(spark):
     orders = [
         _order(1, 1, 3, 10), _order(1, 1, 3, 10), _order(2, 1, 3, 5),  # three rows of two orders meet two dispatches

@@ -98,6 +98,26 @@ def test_refresh_switches_all_tables_at_once_and_resumes(spark, data_root, folde
     assert set(publish.published_versions(spark, folder)) == {*names, *(f.__name__ for f in publish.PAGES["logistics"])}
 
 
+def test_published_kpis_read_kept_totals_of_dispatches(spark, data_root, folder, monkeypatch):
+    plans = []
+
+    def planned(fn):
+        def call(star):
+            out = fn(star)
+            plans.append(out._jdf.queryExecution().withCachedData().toString())
+            return out
+
+        call.__name__ = fn.__name__
+        return call
+
+    sharing = [fn for fn in publish.PAGES["sales"] if fn.__name__ != "channel_revenue"]  # no totals are kept by channel
+    monkeypatch.setitem(publish.PAGES, "sales", [planned(fn) for fn in sharing])
+    publish.publish(spark, os.path.join(data_root, "sf0.001"), folder, pages=["sales"])
+    assert len(plans) == len(publish.PAGES["sales"]) and all("InMemoryRelation" in plan for plan in plans)
+    # what is read besides the kept totals are dimensions
+    assert not any("dispatch_id" in line for plan in plans for line in plan.splitlines() if line.lstrip(" :+-").startswith("Relation"))
+
+
 def test_later_arrivals_are_left_out(spark, data_root):
     from chainlens.sources.star import Star
 
